@@ -60,4 +60,4 @@ def partial_date(c: Column) -> Column:
         F.when(c.rlike(r"\A[0-9]{4}\z"), F.concat(c, F.lit("-01-01")))
         .when(y != "", F.concat_ws("-", y, m1, d1))
     )
-    return F.when(~text.startswith("0000"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(~text.startswith("0000"), F.try_to_date(text, "yyyy-MM-dd"))
