@@ -24,8 +24,6 @@ from cratedig.streaming import stores
 
 log = logging.getLogger(__name__)
 
-# Reason used by the descriptor filter job when none is given.
-DEFAULT_DESCRIPTOR = "Critics Poll Top 500"
 
 
 def _sheet(spark, d, unwrap=True):
@@ -93,7 +91,7 @@ def drop_personal(spark: SparkSession, d: str) -> DataFrame:
 
 
 def filter_by_descriptor(spark: SparkSession, d: str) -> DataFrame:
-    return browse.filter_by_descriptor(_sheet(spark, d), DEFAULT_DESCRIPTOR)
+    return browse.filter_by_descriptor(_sheet(spark, d), browse.DEFAULT_DESCRIPTOR)
 
 
 def distinct_descriptors(spark: SparkSession, d: str) -> DataFrame:

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from cratedig.config import PERSONAL_REASONS, SHEET_COLUMNS
 from cratedig.functions.text import WHITESPACE_CLASS, extract_name, is_blank, strip
-from cratedig.operators.parse import LIST_SOURCES, album_fields, valid_annotated
+from cratedig.functions import sqltext as _sql
+from cratedig.operators.parse import (
+    _PARSED,
+    LIST_SOURCES,
+    VALID_ALBUMS_SQL,
+    album_fields,
+    valid_annotated,
+)
 
+# Reason used by the descriptor filter job when none is given.
+DEFAULT_DESCRIPTOR = "Critics Poll Top 500"
 EXTRACT_CELLS = (
     "album",
     "artist",
@@ -157,3 +166,49 @@ def extract_name_collisions(albums: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("value")).alias("reasons"))
         .filter(F.size("reasons") >= 2)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_SCANNED = f"WITH scanned AS ({_sql.scanned_cte()})"
+
+PRINT_NEXT_SQL = f"""{_SCANNED}
+SELECT row_id, album, artist, year FROM scanned WHERE {_sql.strip('score')} = ''
+ORDER BY row_id LIMIT 10"""
+
+TOP_RATED_SQL = f"""WITH a AS ({VALID_ALBUMS_SQL})
+SELECT row_id, album_name || ' - ' || cover_artists AS line, score FROM a
+WHERE score >= 9 ORDER BY row_id LIMIT 5"""
+
+_PERSONAL_PARTS = (
+    f"regexp_split_to_array(reason, {_sql.q(WHITESPACE_CLASS + '*,' + WHITESPACE_CLASS + '*')})"
+)
+DROP_PERSONAL_SQL = f"""{_SCANNED}
+SELECT * FROM scanned
+WHERE NOT list_bool_and(list_transform({_PERSONAL_PARTS},
+  lambda x: lower(x) IN ('manual', 'relation', 'recommendation')))"""
+
+FILTER_BY_DESCRIPTOR_SQL = f"""{_PARSED}
+SELECT row_id, album, artist, year, reason, discogs_url, main_artist_id, genres, styles
+FROM p WHERE error IS NULL AND list_contains(reasons, {_sql.q(DEFAULT_DESCRIPTOR)})"""
+
+DISTINCT_DESCRIPTORS_SQL = f"""WITH a AS ({VALID_ALBUMS_SQL})
+SELECT DISTINCT unnest(reasons) AS value FROM a"""
+
+NEXT_UP_BY_REASON_SQL = f"""WITH e AS (
+  SELECT DISTINCT unnest(reasons) AS reason, row_id, s_album AS album_name,
+         s_artist AS cover_artists, year_value AS year
+  FROM ({_PARSED} SELECT * FROM p WHERE error IS NULL AND s_score = '') q),
+r AS (SELECT *, row_number() OVER (PARTITION BY reason ORDER BY row_id) AS rank FROM e)
+SELECT reason, CAST(rank AS INTEGER) AS rank, row_id, album_name, cover_artists, year
+FROM r WHERE rank <= 10"""
+
+FALLBACK_KEY_DUPLICATES_SQL = f"""{_SCANNED},
+k AS (SELECT row_id, {_sql.strip('album')} AS a, {_sql.strip('artist')} AS b,
+             {_sql.strip('year')} AS y FROM scanned),
+g AS (SELECT *, min(row_id) OVER (PARTITION BY a, b, y) AS first_row_id,
+             count(*) OVER (PARTITION BY a, b, y) AS group_size FROM k)
+SELECT row_id, first_row_id, group_size FROM g WHERE group_size >= 2"""
+
+EXTRACT_NAME_COLLISIONS_SQL = f"""WITH d AS ({DISTINCT_DESCRIPTORS_SQL}),
+n AS (SELECT regexp_replace(value, {_sql.q(WHITESPACE_CLASS + '|[&/]')}, '_', 'g') AS name, value FROM d)
+SELECT name, list_sort(list(value)) AS reasons FROM n GROUP BY name HAVING count(*) >= 2"""

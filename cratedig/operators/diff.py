@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import REFRESH_FIELDS
+from cratedig.functions import sqltext as _sql
 
 DEFAULT_IGNORE = ("album_artwork",)
 
@@ -53,3 +54,21 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .select("row_id", "old_score", "new_score", "old_listened_on", "new_listened_on")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_PAIR = f"""WITH o AS ({_sql.scanned_cte('sheet_prior')}), n AS ({_sql.scanned_cte('sheet_rows')})"""
+
+DIFF_ROWS_SQL = _PAIR + "\n" + "\nUNION ALL\n".join(
+    f"SELECT o.row_id, '{f}' AS field, o.{f} AS old, n.{f} AS new "
+    f"FROM o JOIN n USING (row_id) WHERE o.{f} <> n.{f}"
+    for f in REFRESH_FIELDS
+    if f not in DEFAULT_IGNORE
+)
+
+CHANGE_COUNTS_SQL = f"SELECT field, count(*) AS rows FROM ({DIFF_ROWS_SQL}) d GROUP BY field"
+
+SCORE_CHANGES_SQL = f"""{_PAIR}
+SELECT o.row_id, o.score AS old_score, n.score AS new_score,
+  o.listened_on AS old_listened_on, n.listened_on AS new_listened_on
+FROM o JOIN n USING (row_id) WHERE o.score <> n.score OR o.listened_on <> n.listened_on"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.operators.parse import listen_status
+from cratedig.operators.parse import VALID_ALBUMS_SQL, listen_status
 
 # Relative standard deviation of the distinct-artist sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -88,3 +88,16 @@ def favorites_style_match(albums: DataFrame, t: float = 9, n: int = 20) -> DataF
     )
     rank = F.row_number().over(Window.orderBy(F.desc("match"), "row_id"))
     return matches.select(rank.alias("rank"), "row_id", "match")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_LISTENED = f"""WITH a AS ({VALID_ALBUMS_SQL}),
+l AS (SELECT * FROM a WHERE coalesce(note NOT IN ('nope', 'cant find'), true)
+      AND score IS NOT NULL AND listened_on IS NOT NULL)"""
+
+LISTEN_HISTORY_SQL = f"""{_LISTENED}
+SELECT row_id, CAST(listened_on AS TIMESTAMP) AS dt, album_name, cover_artists, score, reasons FROM l"""
+
+MONTHLY_LISTENS_SQL = f"""{_LISTENED}
+SELECT CAST(date_trunc('month', listened_on) AS DATE) AS month, count(*) AS listens,
+  avg(score) AS mean_score FROM l GROUP BY 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL
+from cratedig.functions import sqltext as _sql
 from cratedig.functions.links import link_key, record_url
 from cratedig.functions.text import is_blank, normalize_list, strip
 
@@ -96,3 +97,29 @@ def duplicate_links(compared: DataFrame) -> DataFrame:
         .filter(F.col("row_id") > F.col("first_row_id"))
         .select("row_id", "discogs_url", "first_row_id")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_KIND, _ID = _sql.canonical_key("u")
+_LINKS = f"""WITH scanned AS ({_sql.scanned_cte()}),
+l AS (SELECT row_id, {_sql.strip('discogs_url')} AS u FROM scanned),
+k AS (SELECT row_id, u, {_KIND} AS link_kind, {_ID} AS id FROM l)"""
+
+CANONICALIZE_LINKS_SQL = f"""{_LINKS}
+SELECT row_id, link_kind, CASE WHEN link_kind IN ('master', 'release') THEN id END AS link_id,
+  CASE WHEN link_kind IN ('master', 'release') THEN {_sql.q(BASE_URL + '/')} || link_kind || '/' || id
+       WHEN link_kind = 'none' THEN '' ELSE u END AS discogs_url
+FROM k"""
+
+NORMALIZE_LISTS_SQL = f"""WITH scanned AS ({_sql.scanned_cte()})
+SELECT row_id, array_to_string({_sql.split_list('reason')}, '; ') AS reason,
+  CASE WHEN {_sql.strip('discogs_url')} = '' THEN array_to_string({_sql.split_list('genres')}, '; ')
+       ELSE genres END AS genres,
+  CASE WHEN {_sql.strip('discogs_url')} = '' THEN array_to_string({_sql.split_list('styles')}, '; ')
+       ELSE styles END AS styles
+FROM scanned"""
+
+DUPLICATE_LINKS_SQL = f"""WITH c AS ({CANONICALIZE_LINKS_SQL}),
+f AS (SELECT row_id, discogs_url, min(row_id) OVER (PARTITION BY discogs_url) AS first_row_id
+      FROM c WHERE link_kind IN ('master', 'release'))
+SELECT row_id, discogs_url, first_row_id FROM f WHERE row_id > first_row_id"""

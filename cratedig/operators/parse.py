@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import DROP_MARKERS, SHEET_COLUMNS
+from cratedig.functions import sqltext as _sql
 from cratedig.functions.numbers import parse_decimal, parse_int, parse_long, serial_to_date
 from cratedig.functions.text import (
     IMAGE_FORMULA_START,
@@ -190,3 +191,41 @@ def issue_counts(scanned: DataFrame) -> DataFrame:
     return entries.groupBy(
         F.col("i.severity").alias("severity"), F.col("i.code").alias("code")
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_PARSED = f"WITH scanned AS ({_sql.scanned_cte()}), {_sql.parsed_cte()}"
+
+SCAN_SHEET_SQL = _sql.scanned_cte()
+
+PARSE_ISSUES_SQL = f"""{_PARSED}
+SELECT row_id, 'warning' AS severity, 'unexpected_score' AS code, s_score AS value FROM p
+ WHERE s_score <> '' AND score_value IS NULL AND s_score NOT IN ('nope', 'cant find')
+UNION ALL SELECT row_id, 'warning', 'default_year', s_year FROM p WHERE s_year = ''
+UNION ALL SELECT row_id, 'warning', 'no_artwork', s_album_artwork FROM p
+ WHERE (error IS NULL OR error = 'bad_artist_id') AND NOT starts_with(s_album_artwork, '=IMAGE(')
+UNION ALL SELECT row_id, 'error', error,
+  CASE error WHEN 'bad_year' THEN s_year WHEN 'bad_artist_id' THEN s_main_artist_id
+       ELSE s_listened_on END FROM p WHERE error IS NOT NULL"""
+
+ISSUE_COUNTS_SQL = f"""SELECT severity, code, count(*) AS rows FROM ({PARSE_ISSUES_SQL}) i
+GROUP BY severity, code
+UNION ALL
+SELECT 'ok', 'valid', count(*) FROM ({_PARSED} SELECT row_id FROM p WHERE error IS NULL) v"""
+
+VALID_ALBUMS_SQL = f"""{_PARSED}
+SELECT row_id, score_value AS score, note, listened_date AS listened_on, s_album AS album_name,
+  CASE WHEN starts_with(s_album_artwork, '=IMAGE(')
+       THEN trim(trim(s_album_artwork[8:length(s_album_artwork) - 1], '"'), '''')
+       ELSE '' END AS album_artwork_url,
+  s_artist AS cover_artists, NULLIF(s_discogs_url, '') AS discogs_url, year_value AS year,
+  reasons, genre_list AS genres, style_list AS styles, main_artists
+FROM p WHERE error IS NULL"""
+
+LISTEN_STATUS_SQL = f"""WITH a AS ({VALID_ALBUMS_SQL})
+SELECT row_id, coalesce(note IN ('nope', 'cant find'), false) AS dropped,
+  (NOT coalesce(note IN ('nope', 'cant find'), false)) AND score IS NOT NULL
+    AND listened_on IS NOT NULL AS listened,
+  CAST(listened_on AS TIMESTAMP) AS dt
+FROM a"""
