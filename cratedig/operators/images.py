@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import MIRROR_PREFIX
+from cratedig.functions import sqltext as _sql
 from cratedig.functions.links import url_path
 from cratedig.functions.text import (
     IMAGE_FORMULA_START,
@@ -171,3 +172,30 @@ def image_index_orphans(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Index entries whose slug matches no current sheet row (anti-join)."""
     slugs = with_slug(rows).select("album_id")
     return index.join(slugs, "album_id", "left_anti").select(*INDEX_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+def _slug_sql(raw: str) -> str:
+    kept = f"regexp_replace({_sql.strip(raw)}, '[^A-Za-z0-9 ]', '', 'g')"
+    return f"lower(replace({kept}, ' ', '_'))"
+
+
+_STORED = f"""WITH scanned AS ({_sql.scanned_cte(unwrap_cells=False)}),
+s AS (SELECT *, {_slug_sql(
+    "CASE WHEN " + _sql.strip("discogs_url") + " = '' THEN concat_ws(' ', album, artist, year) "
+    "ELSE concat_ws(' ', album, artist, year, string_split(discogs_url, '/')[-1]) END"
+)} AS album_id FROM scanned)"""
+
+IMAGE_INDEX_ORPHANS_SQL = f"""{_STORED}
+SELECT album_id, object_key, not_found FROM image_index
+WHERE album_id NOT IN (SELECT album_id FROM s)"""
+
+REWRITE_ARTWORK_SQL = f"""{_STORED},
+m AS (SELECT album_id, object_key FROM image_index WHERE NOT not_found AND object_key IS NOT NULL)
+SELECT s.row_id, s.album_id,
+  CASE WHEN starts_with({_sql.strip('s.album_artwork')}, '=IMAGE(') AND m.object_key IS NOT NULL
+       THEN '=IMAGE("' || {_sql.q(MIRROR_PREFIX + '/')} || m.object_key || '")'
+       ELSE s.album_artwork END AS album_artwork,
+  coalesce(starts_with({_sql.strip('s.album_artwork')}, '=IMAGE(') AND m.object_key IS NOT NULL, false)
+    AS rewritten
+FROM s LEFT JOIN m ON s.album_id = m.album_id"""

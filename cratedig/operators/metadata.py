@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL, METADATA_MAX_AGE_DAYS
+from cratedig.functions import sqltext as _sql
 from cratedig.functions.links import record_url
 from cratedig.functions.text import strip
 from cratedig.operators.links import LINK_KINDS
@@ -189,3 +190,34 @@ def attach_metadata(links: DataFrame, store: DataFrame) -> DataFrame:
         master_id.isNotNull().alias("has_master"),
         release_id.isNotNull().alias("has_release"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_PATH = (
+    "regexp_extract(url, "
+    + _sql.q(r"\A(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)")
+    + ", 1)"
+)
+_CLASSIFIED = f"""WITH c AS (
+  SELECT url, payload, fetched_at,
+    CASE WHEN regexp_full_match({_PATH}, '/(master|release)/([0-9]+)/?')
+         AND TRY_CAST(regexp_extract({_PATH}, '/(?:master|release)/([0-9]+)', 1) AS BIGINT) IS NOT NULL
+         THEN regexp_extract({_PATH}, '/(master|release)/', 1) END AS kind,
+    TRY_CAST(regexp_extract({_PATH}, '\\A/(?:master|release)/([0-9]+)/?\\z', 1) AS BIGINT) AS id,
+    CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN json_keys(payload) END AS keys
+  FROM metadata_raw),
+k AS (
+  SELECT *, CASE WHEN kind IS NULL THEN 'bad_url'
+                 WHEN keys IS NULL THEN 'bad_json'
+                 WHEN len(keys) <= 3 THEN 'too_few_keys'
+                 WHEN kind = 'master' AND NOT list_contains(keys, 'main_release') THEN 'no_main_release'
+            END AS problem
+  FROM c)"""
+
+METADATA_REJECTS_SQL = f"""{_CLASSIFIED}
+SELECT url, fetched_at, problem FROM k WHERE problem IS NOT NULL"""
+
+UPSERT_METADATA_SQL = f"""{_CLASSIFIED},
+r AS (SELECT *, row_number() OVER (PARTITION BY kind, id ORDER BY fetched_at DESC, payload DESC) AS rn
+      FROM k WHERE problem IS NULL)
+SELECT kind, id, url, payload, fetched_at FROM r WHERE rn = 1"""
