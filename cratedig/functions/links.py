@@ -17,8 +17,7 @@ def url_path(url: Column) -> Column:
 
 
 def _first_id(path: Column, pattern: str) -> Column:
-    digits = F.regexp_extract(path, pattern, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.regexp_extract(path, pattern, 1).try_cast("bigint")
 
 
 def link_key(url: Column) -> tuple[Column, Column]:
@@ -39,6 +38,43 @@ def link_key(url: Column) -> tuple[Column, Column]:
     return kind, F.when(kind.isin("master", "release"), key_id)
 
 
+def with_link_key(df, url: Column, base: str, prefix: str = "") -> "DataFrame":
+    """Add ``{prefix}link_kind``, ``{prefix}link_id`` and
+    ``{prefix}canonical_url`` for the link cell ``url``.
+
+    Each step is its own projection, so Catalyst keeps every regex as one
+    evaluated column instead of inlining it wherever it is used.
+    """
+    cell, path, m, r = (f"_{prefix}{n}" for n in ("cell", "path", "m", "r"))
+    kind, key_id, canon = (f"{prefix}{n}" for n in ("link_kind", "link_id", "canonical_url"))
+    from cratedig.functions.text import strip
+
+    out = df.withColumn(cell, strip(F.coalesce(url, F.lit(""))))
+    out = out.withColumn(path, url_path(F.col(cell)))
+    out = out.withColumn(m, _first_id(F.col(path), _MASTER_IN_PATH)).withColumn(
+        r, _first_id(F.col(path), _RELEASE_IN_PATH)
+    )
+    c, mc, rc = F.col(cell), F.col(m), F.col(r)
+    derived = F.struct(
+        F.when(c == "", F.lit("none"))
+        .when(mc.isNotNull(), F.lit("master"))
+        .when(rc.isNotNull(), F.lit("release"))
+        .otherwise(F.lit("unknown"))
+        .alias(kind),
+        F.when(c != "", F.coalesce(mc, rc)).alias(key_id),
+        F.when(c == "", F.lit(""))
+        .when(mc.isNotNull(), record_url(base, F.lit("master"), mc))
+        .when(rc.isNotNull(), record_url(base, F.lit("release"), rc))
+        .otherwise(c)
+        .alias(canon),
+    )
+    # One-row inline: the derived columns are computed once per row, and
+    # filters on them stay above this point instead of being rewritten into
+    # copies of every regex below it.
+    out = out.select("*", F.inline(F.array(derived)))
+    return out.drop(cell, path, m, r)
+
+
 def strict_record_key(url: Column) -> tuple[Column, Column]:
     """(kind, id) of a stored record's URL, whose path must be exactly
     ``/master/DIGITS`` or ``/release/DIGITS`` (one trailing ``/`` allowed);

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() removes: ASCII white space, the
 # information separators U+001C..U+001F and the Unicode space separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITESPACE_CLASS = (
     "[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a"
     "\u2028\u2029\u202f\u205f\u3000]"
@@ -19,7 +24,7 @@ IMAGE_FORMULA_START = "=IMAGE("
 
 def strip(c: Column) -> Column:
     """Remove white space (Unicode aware) from both ends of a text cell."""
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cratedig.config import BASE_URL
 from cratedig.functions.numbers import partial_date
 from cratedig.functions.text import protect_title, sorted_tag_set, strip, wrap_image
-from cratedig.operators.links import canonical_link_columns
+from cratedig.functions.links import with_link_key
 from cratedig.operators.metadata import artist_credit_columns, attach_records, store_records
 from cratedig.operators.parse import annotate
 
@@ -18,7 +18,14 @@ def _january_first(year: Column) -> Column:
     return F.when(ok, F.try_to_date(F.format_string("%04d-01-01", year), "yyyy-MM-dd"))
 
 
-def release_date_column(master: Column, release: Column, sheet_year: Column) -> Column:
+def release_date_column(
+    master: Column,
+    release: Column,
+    sheet_year: Column,
+    m_date: Column | None = None,
+    r_date: Column | None = None,
+    release_only: Column | None = None,
+) -> Column:
     """Best release date of an album from its attached records.
 
     Both records: the release's ``released`` when it and the master's
@@ -27,14 +34,17 @@ def release_date_column(master: Column, release: Column, sheet_year: Column) ->
     falls back to 1 January of the sheet year.
     """
     fallback = _january_first(sheet_year)
-    m_date = partial_date(master["year"])
-    r_date = partial_date(release["released"])
+    if m_date is None:
+        m_date = partial_date(master["year"])
+    if r_date is None:
+        r_date = partial_date(release["released"])
     both = F.when(
         m_date.isNotNull() & r_date.isNotNull() & (F.year(m_date) == F.year(r_date)), r_date
     )
-    release_only = F.when(
-        release["has_release_key"], partial_date(release["release"])
-    ).otherwise(partial_date(release["year"]))
+    if release_only is None:
+        release_only = F.when(
+            release["has_release_key"], partial_date(release["release"])
+        ).otherwise(partial_date(release["year"]))
     return (
         F.when(master.isNotNull() & release.isNotNull(), F.coalesce(both, fallback))
         .when(master.isNotNull(), F.coalesce(m_date, fallback))
@@ -53,16 +63,19 @@ def enrichment_frame(
     unwrapped for parsing only).
     """
     annotated = annotate(scanned, unwrap=wrapped)
-    kind, key_id, canonical = canonical_link_columns(F.col("discogs_url"), base)
-    rows = annotated.select(
-        "*",
-        kind.alias("link_kind"),
-        key_id.alias("link_id"),
-        canonical.alias("canonical_url"),
-        F.col("error").isNull().alias("valid"),
+    rows = with_link_key(annotated, F.col("discogs_url"), base).withColumn(
+        "valid", F.col("error").isNull()
     )
     attached = attach_records(rows, store_records(store))
     master, release = F.col("master"), F.col("release")
+    attached = attached.select(
+        "*",
+        partial_date(master["year"]).alias("_m_date"),
+        partial_date(release["released"]).alias("_r_date"),
+        F.when(release["has_release_key"], partial_date(release["release"]))
+        .otherwise(partial_date(release["year"]))
+        .alias("_r_only"),
+    )
     linked = F.when(F.col("link_kind") == "master", master).when(
         F.col("link_kind") == "release", release
     )
@@ -71,13 +84,16 @@ def enrichment_frame(
         F.when(m_image.isNotNull(), wrap_image(m_image))
         .when(r_image.isNotNull(), wrap_image(r_image))
     )
-    return attached.select(
+    frame = attached.select(
         "*",
-        release_date_column(master, release, F.col("year_value")).alias("release_date"),
+        release_date_column(
+            master, release, F.col("year_value"), F.col("_m_date"), F.col("_r_date"), F.col("_r_only")
+        ).alias("release_date"),
         F.coalesce(picked, strip(F.col("album_artwork"))).alias("picked_artwork"),
         picked.isNotNull().alias("from_metadata"),
         linked.alias("linked"),
     )
+    return frame.drop("_m_date", "_r_date", "_r_only")
 
 
 def release_dates(scanned: DataFrame, store: DataFrame, base: str = BASE_URL) -> DataFrame:

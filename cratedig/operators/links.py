@@ -7,33 +7,18 @@ from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL
 from cratedig.functions import sqltext as _sql
-from cratedig.functions.links import link_key, record_url
-from cratedig.functions.text import is_blank, normalize_list, strip
+from cratedig.functions.links import record_url, with_link_key
+from cratedig.functions.text import is_blank, normalize_list
 
 LINK_KINDS = ("master", "release")
 
 
-def canonical_link_columns(url, base: str = BASE_URL):
-    """(link_kind, link_id, canonical url) of a link cell."""
-    cell = strip(F.coalesce(url, F.lit("")))
-    kind, key_id = link_key(cell)
-    canonical = (
-        F.when(kind.isin(*LINK_KINDS), record_url(base, kind, key_id))
-        .when(kind == "none", F.lit(""))
-        .otherwise(cell)
-    )
-    return kind, key_id, canonical
-
-
 def canonicalize_links(scanned: DataFrame, base: str = BASE_URL) -> DataFrame:
     """Every row's link in canonical ``{base}/{kind}/{id}`` form with its
     (kind, id) join key; blank links stay blank, unknown links pass."""
-    kind, key_id, canonical = canonical_link_columns(F.col("discogs_url"), base)
-    return scanned.select(
-        "row_id",
-        kind.alias("link_kind"),
-        key_id.alias("link_id"),
-        canonical.alias("discogs_url"),
+    keyed = with_link_key(scanned.select("row_id", "discogs_url"), F.col("discogs_url"), base)
+    return keyed.select(
+        "row_id", "link_kind", "link_id", F.col("canonical_url").alias("discogs_url")
     )
 
 

@@ -98,7 +98,11 @@ def annotate(scanned: DataFrame, unwrap: bool = False) -> DataFrame:
         .when(bad_ids, ids_txt)
     )
     early_error = F.col("error").isNotNull() & (F.col("error") != "bad_artist_id")
-    with_error = typed.select("*", error.alias("error"), error_value.alias("error_value"))
+    # The error columns come out of a one-row inline, so a filter on them is
+    # not rewritten into copies of every parsing expression below.
+    with_error = typed.select(
+        "*", F.inline(F.array(F.struct(error.alias("error"), error_value.alias("error_value"))))
+    )
     issues = F.array_compact(
         F.array(
             _issue(
