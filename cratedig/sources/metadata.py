@@ -42,27 +42,35 @@ def classify_metadata(raw: DataFrame) -> DataFrame:
     kind, key_id = strict_record_key(F.col("url"))
     keys = F.json_object_keys(F.col("payload"))
     problem = (
-        F.when(kind.isNull(), F.lit("bad_url"))
-        .when(keys.isNull(), F.lit("bad_json"))
-        .when(F.size(keys) <= MIN_PAYLOAD_KEYS, F.lit("too_few_keys"))
+        F.when(F.col("kind").isNull(), F.lit("bad_url"))
+        .when(F.col("payload_keys").isNull(), F.lit("bad_json"))
+        .when(F.size("payload_keys") <= MIN_PAYLOAD_KEYS, F.lit("too_few_keys"))
         .when(
-            (kind == "master") & ~F.array_contains(keys, "main_release"),
+            (F.col("kind") == "master") & ~F.array_contains("payload_keys", "main_release"),
             F.lit("no_main_release"),
         )
     )
-    return raw.select(
+    keyed = raw.select(
         "url",
         "payload",
         "fetched_at",
         kind.alias("kind"),
         key_id.alias("id"),
         keys.alias("payload_keys"),
-    ).withColumn("problem", problem)
+    )
+    # A one-row inline keeps filters on ``problem`` from being rewritten into
+    # second copies of the URL regexes and the JSON key scan.
+    return keyed.select("*", F.inline(F.array(F.struct(problem.alias("problem")))))
 
 
 def parse_payload(df: DataFrame) -> DataFrame:
     """Typed record fields of a usable payload (columns as scan_metadata)."""
     p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
+    keys = (
+        F.col("payload_keys")
+        if "payload_keys" in df.columns
+        else F.json_object_keys(F.col("payload"))
+    )
     empty = F.array().cast("array<string>")
     artists = F.coalesce(p["artists"], F.array().cast("array<struct<id:bigint,name:string>>"))
     return df.select(
@@ -77,9 +85,7 @@ def parse_payload(df: DataFrame) -> DataFrame:
         p["year"].alias("year"),
         p["released"].alias("released"),
         p["release"].alias("release"),
-        F.array_contains(F.json_object_keys(F.col("payload")), "release").alias(
-            "has_release_key"
-        ),
+        F.array_contains(keys, "release").alias("has_release_key"),
     )
 
 
