@@ -16,7 +16,6 @@ WHITESPACE_CLASS = (
     "[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a"
     "\u2028\u2029\u202f\u205f\u3000]"
 )
-_STRIP_PATTERN = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 _TEXT_WRAPPER = r'(?s)\A=T\("(.*)"\)\z'
 _TIME_LIKE_TITLE = r"\A[0-9:]*\z"
 IMAGE_FORMULA_START = "=IMAGE("
