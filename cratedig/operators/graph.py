@@ -1,69 +1,76 @@
-"""Collaboration clusters of artists credited on the same albums."""
+"""Connected components, and clusters of artists credited on the same albums."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from cratedig.config import checkpoint_root
+
+
+def _pairs(node, label) -> list:
+    return [F.col(node).alias("node"), F.col(label).alias("label")]
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour."""
+    both = pairs.unionByName(pairs.select(*_pairs("label", "node")))
+    least = both.groupBy("node").agg(F.min(F.least("node", "label")).alias("root"))
+    return both.filter("label > node").join(least, "node").select(*_pairs("label", "root")).distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = pairs.groupBy("node").agg(F.min("label").alias("root"))
+    moved = pairs.join(least, "node").filter("label > root").select(*_pairs("label", "root"))
+    return moved.unionByName(least.select(*_pairs("node", "root"))).distinct()
+
+
+def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """(node, component) for every node of ``links``; a component is named
+    after its smallest node.
+
+    Alternates large-star and small-star steps, which shorten any chain by a
+    constant factor whatever the order of its ids, until the links form stars.
+    Each round is written to the shared checkpoint folder.  Links with a null
+    end and links of a node to itself join nothing.
+    """
+    checkpoint_root(links.sparkSession)
+    pairs = (
+        links.filter(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("label"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        summary = pairs.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))
+        ).first()
+        if summary == state:
+            break
+        state = summary
+        pairs = _small_star(_large_star(pairs)).checkpoint()
+    roots = pairs.select(*_pairs("label", "label")).distinct()
+    return pairs.unionByName(roots).select("node", F.col("label").alias("component"))
 
 
 def artist_edges(albums: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) joining every id of an album to the
-    album's smallest id: a star per album instead of all pairs, which keeps
-    the same components with one edge per credit."""
+    """Links (src, dst) joining every id of an album to the album's smallest
+    id: a star per album instead of all pairs, which keeps the same components
+    with one link per credit.  An album's only id is linked to itself."""
     ids = albums.select(F.array_distinct("main_artists").alias("ids")).filter(F.size("ids") > 0)
-    star = ids.select(F.array_min("ids").alias("hub"), F.explode("ids").alias("id"))
-    one_way = star.filter(F.col("hub") != F.col("id")).select(
-        F.col("hub").alias("src"), F.col("id").alias("dst")
-    )
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return ids.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
 def artist_components(albums: DataFrame) -> DataFrame:
-    """Connected components by iterated min-label propagation.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which
-    shortens long chains.  Rounds are equi-joins and min aggregates, so a
-    hub artist such as "Various" is handled by map-side combining and AQE
-    skew splits.  The label table is checkpointed to the shared checkpoint
-    folder so lineage stays short and lost executors recompute little.
-    """
-    from cratedig.config import checkpoint_root
-
-    checkpoint_root(albums.sparkSession)
-    nodes = albums.select(F.explode(F.array_distinct("main_artists")).alias("node")).distinct()
-    edges = artist_edges(albums).checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = edges.join(labels, F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), "label"
-        )
-        proposed = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            proposed.alias("p")
-            .join(proposed.alias("q"), F.col("p.label") == F.col("q.node"), "left")
-            .select(
-                F.col("p.node").alias("node"),
-                F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"),
-            )
-        )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
+    """The cluster of each artist credited on an album, with its size."""
+    credits = artist_edges(albums).checkpoint()
+    linked = connected_components(credits)
+    labels = (
+        credits.select(F.col("dst").alias("node")).distinct().join(linked, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("artist_id"), F.col("label").alias("component"), "size"
