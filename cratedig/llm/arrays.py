@@ -15,22 +15,25 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def row_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20, max_rows: int = 4000) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a text column holds at most ``max_bytes`` per slice
-    (a single longer text gets a slice of its own), which bounds the arrays
-    derived from it."""
+def slice_bounds(column: pa.Array, max_bytes: int = 4 << 20, max_rows: int = 4000) -> Iterator[tuple[int, int]]:
+    """First row and length of slices whose texts hold at most ``max_bytes``
+    together (a single longer text gets a slice of its own), which bounds the
+    arrays derived from them."""
+    lengths = pc.fill_null(pc.binary_length(column), 0)
+    ends = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = int(np.searchsorted(ends, before + max_bytes, side="right"))
+        last = min(max(last, first + 1), first + max_rows, len(ends))
+        yield first, last - first
+        first = last
+
+
+def row_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        ends = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
-        first = 0
-        while first < len(ends):
-            before = ends[first - 1] if first else 0
-            last = int(np.searchsorted(ends, before + max_bytes, side="right"))
-            last = min(max(last, first + 1), first + max_rows, len(ends))
-            yield batch.slice(first, last - first)
-            first = last
+        for first, length in slice_bounds(batch.column(column)):
+            yield batch.slice(first, length)
 
 
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
