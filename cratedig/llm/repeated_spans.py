@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.config import checkpoint_root
-from cratedig.llm.arrays import mix64, ranges, row_slices, utf8_view, whole_groups
+from cratedig.llm.arrays import mix64, ranges, row_slices, span_hashes, utf8_view, whole_groups
 
 SPAN = 50
-# Bytes of the short strings that stand for the longer ones they lie in.
-ANCHOR = 16
+# Bytes of the short strings that stand for the longer ones they lie in: long
+# enough to be rare by chance, short enough to leave few anchors per text.
+ANCHOR = 20
 # Strings (of about 70 bytes) whose suffixes are sorted together.
 BLOCK_STRINGS = 20_000
 
@@ -23,7 +23,10 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ANCHOR bytes from each position; shorter at the end."""
     padded = np.concatenate([data, np.zeros(ANCHOR + 7, np.uint8)])
     eight = np.ndarray(len(padded) - 7, "<u8", padded.tobytes(), strides=(1,))
-    return mix64(eight[: len(data)] * np.uint64(0x9E3779B97F4A7C15) ^ mix64(eight[8 : len(data) + 8]))
+    hashes = np.zeros(len(data), np.uint64)
+    for at in (*range(0, ANCHOR - 8, 8), ANCHOR - 8):
+        hashes = mix64(hashes ^ eight[at : at + len(data)])
+    return hashes
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,10 +73,11 @@ def _text_anchors(span: int):
     return anchors
 
 
-def _shared_strings(span: int):
-    """The stretches of a text around its shared anchors."""
+def _runs_at_shared_anchors(span: int):
+    """Where a text's strings with a shared anchor lie, and a key of the
+    stretch that each run of them covers."""
 
-    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
             data, offsets = utf8_view(batch.column("text"))
             starts, counts, found = anchored_runs(data, offsets, span)
@@ -82,22 +86,36 @@ def _shared_strings(span: int):
             held = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy()))
             wanted = mix64(shared.flatten().to_numpy().view(np.uint64)) + held.astype(np.uint64)
             keep = np.isin(mix64(found.view(np.uint64)) + row.astype(np.uint64), wanted)
-            starts, counts, found, row = starts[keep], counts[keep], found[keep], row[keep]
-            raw = data.tobytes()
-            texts = [raw[a:b] for a, b in zip(starts.tolist(), (starts + counts + span - 1).tolist())]
-            rows = pa.array(row)
+            starts, lengths, found, row = starts[keep], counts[keep] + span - 1, found[keep], row[keep]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(found),
-                    pa.array(texts, pa.binary()),
-                    batch.column("doc_id").take(rows),
-                    batch.column("text_key").take(rows),
+                    pa.array(span_hashes(data, starts, starts + lengths).view(np.int64)),
+                    batch.column("doc_id").take(pa.array(row)),
+                    batch.column("text_key").take(pa.array(row)),
                     pa.array(starts - offsets[row], pa.int64()),
+                    pa.array(lengths, pa.int64()),
                 ],
-                ["anchor", "string", "doc_id", "text_key", "position"],
+                ["anchor", "string_key", "doc_id", "text_key", "start", "length"],
             )
 
-    return strings
+    return runs
+
+
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches listed for a text."""
+    for batch in row_slices(batches, "text"):
+        data, offsets = utf8_view(batch.column("text"))
+        stretches = batch.column("stretches")
+        row = np.repeat(np.arange(len(stretches)), np.diff(stretches.offsets.to_numpy()))
+        flat, rows, raw = stretches.flatten(), pa.array(row), data.tobytes()
+        starts = flat.field("start").to_numpy() + offsets[row]
+        ends = starts + flat.field("length").to_numpy()
+        texts = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [flat.field("anchor"), texts, batch.column("doc_id").take(rows), batch.column("text_key").take(rows), flat.field("start")],
+            ["anchor", "string", "doc_id", "text_key", "start"],
+        )
 
 
 def bounded_suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -156,7 +174,7 @@ def common_prefix_classes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray,
 
 
 def _earlier_spans(span: int):
-    """For each string, the stretches of it that occur in a smaller document."""
+    """The parts of each string that occur in a smaller document."""
 
     def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, ["anchor"], min_rows=BLOCK_STRINGS):
@@ -164,23 +182,27 @@ def _earlier_spans(span: int):
             lengths = np.fromiter(map(len, raw), np.int64, len(raw))
             # The byte between strings is never part of UTF-8.
             symbols = np.frombuffer(b"\xff".join(raw) + b"\xff", np.uint8)
-            first = np.repeat(table.column("first_id").to_numpy(), lengths + 1)
+            document = np.repeat(table.column("doc_id").to_numpy(), lengths + 1)
             starts = np.cumsum(lengths + 1) - lengths - 1
             usable = np.zeros(len(symbols), bool)
             usable[ranges(starts, lengths - span + 1)] = True
             order, classes = common_prefix_classes(symbols, span)
-            owner = np.where(usable, first, np.iinfo(np.int64).max)[order]
+            owner = np.where(usable, document, np.iinfo(np.int64).max)[order]
             least = np.empty(len(symbols), np.int64)
             least[order] = np.repeat(np.minimum.reduceat(owner, classes), np.diff(np.append(classes, len(order))))
-            covered = np.concatenate([[False], usable & (least < first), [False]])
+            covered = np.concatenate([[False], usable & (least < document), [False]])
             begin, end = (np.flatnonzero(x) for x in (covered[1:] & ~covered[:-1], covered[:-1] & ~covered[1:]))
             row = np.searchsorted(starts, begin, side="right") - 1
-            offsets = pa.array(np.searchsorted(row, np.arange(len(raw) + 1)), pa.int32())
-            parts = pa.StructArray.from_arrays(
-                [pa.array(begin - starts[row], pa.int64()), pa.array(end - begin + span - 1, pa.int64())], ["start", "length"]
+            found = table.select(["doc_id", "text_key", "start"]).take(pa.array(row)).combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(found.column("doc_id").to_numpy()),
+                    pa.array(found.column("text_key").to_numpy()),
+                    pa.array(found.column("start").to_numpy() + begin - starts[row]),
+                    pa.array(end - begin + span - 1, pa.int64()),
+                ],
+                ["doc_id", "text_key", "start", "length"],
             )
-            found = table.select(["anchor", "string_key", "first_id"]).append_column("parts", pa.ListArray.from_arrays(offsets, parts))
-            yield from found.to_batches()
 
     return spans
 
@@ -224,21 +246,23 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     document stay.  Returns doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs) and kept (the remaining bytes; cuts may fall inside a character).
 
-    Copies of a whole text are found by key.  Of other texts, only stretches
-    around an anchor that another text has too are sorted: strings with one
-    anchor meet in one task, equal ones once.
+    Copies of a whole text are found by key.  Other texts are compared around
+    anchors that they share: equal stretches by key, and where the stretches
+    at one anchor differ, the first of each kind by their sorted suffixes.
 
     A null text counts as empty.  Rows without doc_id are returned whole and
     make nothing a repeat.  Rows that repeat a doc_id don't repeat each other.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    named = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= span))
+    nameless = texts.filter("doc_id is null")
+    # All joins with the texts take the same rows, so that they are shuffled once.
+    texts = texts.filter("doc_id is not null")
+    named = texts.filter(F.octet_length("text") >= span)
     keys = named.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("length"))
     firsts = keys.groupBy("text_key", "length").agg(F.min("doc_id").alias("first_id"))
     copies = keys.join(firsts, ["text_key", "length"]).filter("doc_id > first_id").select(
-        "doc_id", "text_key", F.array(F.struct(F.lit(0).cast("long").alias("start"), "length")).alias("parts")
+        "doc_id", "text_key", F.lit(0).cast("long").alias("start"), "length"
     )
 
     anchors = named.select("text", "text_key").mapInArrow(_text_anchors(span), "anchor long, text_key long")
@@ -248,29 +272,33 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
         .filter("a != b")
         .groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
     )
-    wanted = firsts.join(shared, "text_key").select(F.col("first_id").alias("doc_id"), "text_key", "anchors").checkpoint()
-
-    strings = (
-        texts.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "anchors")
-        .mapInArrow(_shared_strings(span), "anchor long, string binary, doc_id long, text_key long, position long")
-        .withColumn("string_key", F.xxhash64("string"))
+    wanted = firsts.join(shared, "text_key").select(F.col("first_id").alias("doc_id"), "text_key", "anchors")
+    row = ["doc_id", "text_key"]
+    runs = (
+        texts.join(wanted, row).select(*row, "text", "anchors")
+        .mapInArrow(_runs_at_shared_anchors(span), "anchor long, string_key long, doc_id long, text_key long, start long, length long")
+        .repartition("anchor")
+        .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("anchor", "string_key")))
+        .withColumn("several", F.min("string_key").over(everyone) != F.max("string_key").over(everyone))
+    )
+    equal = runs.filter("doc_id > first_id").select(*row, "start", "length")
+    unequal = (
+        runs.filter("doc_id = first_id and several")
+        .groupBy(*row).agg(F.collect_list(F.struct("anchor", "start", "length")).alias("stretches"))
     )
-    judged = (
-        strings.groupBy("anchor", "string_key").agg(F.min("doc_id").alias("first_id"), F.first("string").alias("string"))
+    partly = (
+        texts.join(unequal, row).select(*row, "text", "stretches")
+        .mapInArrow(_strings, "anchor long, string binary, doc_id long, text_key long, start long")
         .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_earlier_spans(span), "anchor long, string_key long, first_id long, parts array<struct<start: long, length: long>>")
+        .mapInArrow(_earlier_spans(span), "doc_id long, text_key long, start long, length long")
     )
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("string").cast("long").alias("length")))
-    repeats = (
-        strings.select("anchor", "string_key", "doc_id", "text_key", "position", whole.alias("whole"))
-        .join(judged, ["anchor", "string_key"])
-        .withColumn("parts", F.when(F.col("doc_id") > F.col("first_id"), F.col("whole")).otherwise(F.col("parts")))
-        .filter(F.size("parts") > 0)
-        .select("doc_id", "text_key", F.transform("parts", lambda p: F.struct((p.start + F.col("position")).alias("start"), p.length.alias("length"))).alias("parts"))
+    spans = (
+        equal.unionByName(partly).unionByName(copies)
+        .groupBy(*row).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     )
-    spans = repeats.unionByName(copies).groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("parts")).alias("spans"))
+    none = F.array().cast("array<struct<start: long, length: long>>")
     return (
-        texts.join(spans, ["doc_id", "text_key"], "left")
-        .select("doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<start: long, length: long>>")).alias("spans"))
+        texts.join(spans, row, "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
+        .unionByName(nameless.select("doc_id", "text", none.alias("spans")))
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
