@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.config import fresh_output_dir
-from cratedig.llm import byte_pairs, near_duplicates, quality, repeated_spans, token_files
+from cratedig.llm import byte_pairs, decontamination, near_duplicates, page_text, quality, repeated_spans, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,22 @@ def repeated_span_report(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier ones."""
     cut = repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents never lends its labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learn(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.main_texts(_table(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the passages' items."""
+    return decontamination.leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
