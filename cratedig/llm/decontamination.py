@@ -19,7 +19,7 @@ STRIDE = 16
 COMMON = 0.05
 MIN_HITS = 3
 DIMENSIONS, OVERSAMPLING = 128, 16
-MIN_COSINE = 0.35
+MIN_COSINE = 0.5
 # Share of an item's words found in order: enough alone, or enough together with its answer.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 ITEMS_AT_ONCE = 5000
@@ -188,25 +188,25 @@ def build_index(docs: DataFrame, items: list[tuple]) -> BenchmarkIndex | None:
     for row in counts.collect():
         seen[row.term] = row.n
     total = max(1, docs.count())
-    weights = np.log((1 + total) / (1 + seen)) + 1e-6
+    weights = (np.log((1 + total) / (1 + seen)) + 1e-6).astype(np.float32)
     rare = seen <= max(COMMON * total, 5)
     weights[~rare] = 0
     width = min(DIMENSIONS + OVERSAMPLING, len(vocabulary))
-    probe = np.linalg.qr(np.random.default_rng(5).standard_normal((len(vocabulary), width)))[0]
+    probe = np.linalg.qr(np.random.default_rng(5).standard_normal((len(vocabulary), width)))[0].astype(np.float32)
     index = BenchmarkIndex([i for i, _ in items], words, bounds, answers, vocabulary, weights, probe)
     partial = texts.mapInArrow(_sketch(index, probe), "part binary")
     merged = partial.repartition(max(1, math.isqrt(partial.rdd.getNumPartitions()))).mapInArrow(_add_parts, "part binary")
     image = sum(np.frombuffer(row.part, np.float64).reshape(probe.shape) for row in merged.collect())
     terms = index.table.find(words)
     projected = np.repeat(_vectors(bounds, terms, weights, probe), np.diff(bounds), axis=0)
-    image = image.copy()
+    image = image.astype(np.float64)
     np.add.at(image, terms, weights[terms, None] * projected)  # the items count as passages too
     # Nystrom form of the randomised decomposition of the symmetric matrix A'A.
     core = probe.T @ image
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > values.max() * 1e-10
     left, _, _ = np.linalg.svd(image @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
-    index.basis = left[:, :DIMENSIONS]
+    index.basis = left[:, :DIMENSIONS].astype(np.float32)
     return index
 
 

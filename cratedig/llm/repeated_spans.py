@@ -253,7 +253,9 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     A null text counts as empty.  Rows without doc_id are returned whole and
     make nothing a repeat.  Rows that repeat a doc_id don't repeat each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    if dict(docs.dtypes)["doc_id"] != "bigint":  # a cast that does nothing would keep the shuffle below from being shared
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     nameless = texts.filter("doc_id is null")
     # All joins with the texts take the same rows, so that they are shuffled once.
