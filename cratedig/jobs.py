@@ -19,7 +19,7 @@ from cratedig.plans import refresh as plans
 from cratedig.sources import metadata as meta_source
 from cratedig.sources.files import read_json_dump as read_dump
 from cratedig.sources.sheet import scan_sheet as scan
-from cratedig.sources.tables import SCHEMAS, read_table
+from cratedig.sources.tables import SCHEMAS, read_table, table_path
 from cratedig.streaming import stores
 
 log = logging.getLogger(__name__)
@@ -351,12 +351,8 @@ def publish(spark: SparkSession, d: str) -> DataFrame:
 # --- streams --------------------------------------------------------------
 
 def _stream(spark, d, name):
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(d)
-    )
+    """Stream a table from its own path, a file or a folder of part files."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(table_path(d, name))
 
 
 def stream_metadata_upsert(spark: SparkSession, d: str) -> DataFrame:

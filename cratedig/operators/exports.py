@@ -92,7 +92,7 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every extract under ``path`` with its extract name."""
     cells = spark.read.schema(EXTRACT_SCHEMA + ", name string").options(
         quote='"', escape='"', header="false", multiLine="true", mode="FAILFAST",
-        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", lineSep="\n",
     ).option("basePath", path).csv(path)
     return cells.select(
         F.col("name"),

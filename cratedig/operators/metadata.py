@@ -78,7 +78,7 @@ def plan_fetches(
     wanted once the master itself is stored."""
     records = store_records(store)
     wanted = wanted_keys(links, records)
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {METADATA_MAX_AGE_DAYS} DAYS")
+    cutoff = F.lit(as_of.isoformat(" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {METADATA_MAX_AGE_DAYS} DAYS")
     have = store.select("kind", "id", "fetched_at")
     joined = wanted.join(have, ["kind", "id"], "left")
     status = (

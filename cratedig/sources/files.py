@@ -33,6 +33,7 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 # Rows per written part file; each part is read back by one task.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -93,7 +94,7 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: str, line_col: str
     tagged = raw.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols],
         F.regexp_extract(name, r"part-(\d+)", 1).cast("bigint").alias("_part"),
-        F.regexp_extract(name, r"\.c(\d+)\.", 1).try_cast("bigint").alias("_seq"),
+        F.regexp_extract(name, r"-c(\d+)\.", 1).try_cast("bigint").alias("_seq"),
         name.alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
     )
