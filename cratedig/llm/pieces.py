@@ -71,7 +71,7 @@ class PieceEncoder:
     ``room`` pieces are remembered; beyond that the memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], room: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list], room: int = 500_000):
         self._encode, self._room = encode, room
         self._forget()
 
