@@ -15,7 +15,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def slice_bounds(column: pa.Array, max_bytes: int = 4 << 20, max_rows: int = 4000) -> Iterator[tuple[int, int]]:
+def slice_bounds(column: pa.Array, max_bytes: int = 1_000_000, max_rows: int = 4000) -> Iterator[tuple[int, int]]:
     """First row and length of slices whose texts hold at most ``max_bytes``
     together (a single longer text gets a slice of its own), which bounds the
     arrays derived from them."""
