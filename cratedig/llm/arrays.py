@@ -30,9 +30,9 @@ def slice_bounds(column: pa.Array, max_bytes: int = 1_000_000, max_rows: int = 4
         first = last
 
 
-def row_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def row_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, length in slice_bounds(batch.column(column)):
+        for first, length in slice_bounds(batch.column(column), max_bytes):
             yield batch.slice(first, length)
 
 

@@ -23,6 +23,8 @@ MIN_COSINE = 0.5
 # Share of an item's words found in order: enough alone, or enough together with its answer.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 ITEMS_AT_ONCE = 5000
+# Text that is projected into the latent space at once: each telling word takes a row of the basis.
+PROJECTED_BYTES = 150_000
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +146,7 @@ def _sketch(index: BenchmarkIndex, probe: np.ndarray):
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(probe.shape)
-        for batch in row_slices(batches, "text"):
+        for batch in row_slices(batches, "text", PROJECTED_BYTES):
             words, bounds = _words(batch.column("text"))
             _, _, limits, terms = _passages(index.table.find(words), bounds, index.weights)
             if len(terms):
@@ -215,7 +217,7 @@ def benchmark_matches(text: Column | str, index: BenchmarkIndex) -> Column:
     vectors = index.item_vectors()
 
     def match(texts: pa.Array) -> pa.Array:
-        rows = [hits for first, length in slice_bounds(texts) for hits in index.search(texts.slice(first, length), vectors)]
+        rows = [hits for first, length in slice_bounds(texts, PROJECTED_BYTES) for hits in index.search(texts.slice(first, length), vectors)]
         kind = pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("cosine", pa.float64())])
         return pa.array(rows, pa.list_(kind))
 
