@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import HashIndex, slice_bounds
+from cratedig.llm.arrays import HashIndex, row_slices, slice_bounds
 from cratedig.llm.pieces import PieceEncoder
 
 NO_PAIR = np.int32(2**31 - 1)
@@ -116,17 +117,24 @@ def _tables(path: str) -> tuple[BytePairs, PieceEncoder]:
     return pairs, PieceEncoder(pairs.encode_pieces)
 
 
+def _token_ids(texts: pa.Array, ranks_path: str) -> pa.Array:
+    ids, offsets = _tables(ranks_path)[1](texts)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _token_bytes(lists: pa.Array, ranks_path: str) -> pa.Array:
+    tokens = _tables(ranks_path)[0].tokens
+    texts = (None if x is None else b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) for x in lists)
+    return pa.array(texts, pa.binary())
+
+
 def encode(text: Column | str, ranks_path: str) -> Column:
     """Token ids (array of int) of a text column, without special tokens.  A
     null text counts as empty and has no ids."""
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoder = _tables(ranks_path)[1]
-        parts = []
-        for first, length in slice_bounds(texts):
-            ids, offsets = encoder(texts.slice(first, length))
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
+        parts = [_token_ids(texts.slice(first, length), ranks_path) for first, length in slice_bounds(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return token_ids(text)
@@ -138,14 +146,22 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        tokens = _tables(ranks_path)[0].tokens
-        texts = (None if x is None else b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) for x in lists)
-        return pa.array(texts, pa.binary())
+        return _token_bytes(lists, ranks_path)
 
     return token_bytes(ids)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """doc_id, the token ids of each whole text, and the bytes decoded from them."""
-    encoded = docs.select("doc_id", encode(F.col("text").cast("string"), ranks_path).alias("ids"))
-    return encoded.withColumn("decoded", decode("ids", ranks_path))
+    """doc_id, the token ids of each whole text, and the bytes decoded from them.
+
+    A null text counts as empty.  Tasks pass on the ids slice by slice, so they
+    hold those of few texts at a time.
+    """
+
+    def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, "text"):
+            ids = _token_ids(batch.column("text"), ranks_path)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, _token_bytes(ids, ranks_path)], ["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(coded, f"doc_id {kind}, ids array<int>, decoded binary")
