@@ -38,6 +38,14 @@ def _store(spark, d):
     return meta.upsert_metadata(read_table(spark, d, "metadata_raw"))
 
 
+def _saved(spark, rows, name):
+    """Write rows to a new folder of job outputs and read them back."""
+    path = fresh_output_dir(spark, name)
+    rows.write.parquet(path)
+    log.info("%s written to %s", name, path)
+    return spark.read.parquet(path)
+
+
 def _albums(spark, d):
     return parse.parse_albums(_sheet(spark, d))
 
@@ -135,11 +143,12 @@ def duplicate_links(spark: SparkSession, d: str) -> DataFrame:
 # --- metadata store -------------------------------------------------------
 
 def upsert_metadata(spark: SparkSession, d: str) -> DataFrame:
-    return _store(spark, d)
+    return _saved(spark, _store(spark, d), "metadata_store")
 
 
 def plan_fetches(spark: SparkSession, d: str) -> DataFrame:
-    return meta.plan_fetches(links.canonicalize_links(_sheet(spark, d)), _store(spark, d))
+    fetches = meta.plan_fetches(links.canonicalize_links(_sheet(spark, d)), _store(spark, d))
+    return _saved(spark, fetches, "fetches")
 
 
 def metadata_orphans(spark: SparkSession, d: str) -> DataFrame:
@@ -179,13 +188,15 @@ def rewrite_artwork(spark: SparkSession, d: str) -> DataFrame:
 
 
 def plan_uploads(spark: SparkSession, d: str) -> DataFrame:
-    return images.plan_uploads(_sheet(spark, d, unwrap=False), read_table(spark, d, "image_index"))
+    uploads = images.plan_uploads(_sheet(spark, d, unwrap=False), read_table(spark, d, "image_index"))
+    return _saved(spark, uploads, "uploads")
 
 
 def upsert_image_index(spark: SparkSession, d: str) -> DataFrame:
-    return images.upsert_image_index(
-        read_table(spark, d, "image_index"), read_table(spark, d, "upload_results")
-    )
+    """The new image index; refused overrides are written beside it."""
+    index, events = read_table(spark, d, "image_index"), read_table(spark, d, "upload_results")
+    _saved(spark, images.rejected_overrides(index, events), "refused_overrides")
+    return _saved(spark, images.upsert_image_index(index, events), "image_index")
 
 
 def override_image_upload(spark: SparkSession, d: str) -> DataFrame:
@@ -217,7 +228,11 @@ def score_changes(spark: SparkSession, d: str) -> DataFrame:
 # --- requests -------------------------------------------------------------
 
 def mark_listened(spark: SparkSession, d: str) -> DataFrame:
-    return requests.mark_listened(_sheet(spark, d), read_table(spark, d, "listen_requests"))
+    """The marked rows; the updated sheet and the refused requests are written beside them."""
+    marks = _saved(spark, requests.mark_listened(_sheet(spark, d), read_table(spark, d, "listen_requests")), "listens")
+    _saved(spark, requests.apply_listens(read_table(spark, d, "sheet_rows"), marks), "sheet")
+    _saved(spark, unmatched_listens(spark, d), "refused_listens")
+    return marks
 
 
 def unmatched_listens(spark: SparkSession, d: str) -> DataFrame:
