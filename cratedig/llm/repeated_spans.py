@@ -16,7 +16,7 @@ SPAN = 50
 # enough to be rare by chance, short enough to leave few anchors per text.
 ANCHOR = 20
 # Strings (of about 70 bytes) whose suffixes are sorted together.
-BLOCK_STRINGS = 20_000
+BLOCK_STRINGS = 8_000
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
