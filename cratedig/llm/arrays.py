@@ -8,6 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # ASCII white space separates words: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITE_SPACE = (9, 10, 11, 12, 13, 32)
@@ -15,6 +16,20 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+# Rows that Spark hands to Python at once; whole texts are long, and both sides hold a batch in memory.
+BATCH_ROWS = 2000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS`` rows; a smaller setting stays.
+
+    Spark reads the setting when a job starts, so it remains for the session.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def slice_bounds(column: pa.Array, max_bytes: int = 1_000_000, max_rows: int = 4000) -> Iterator[tuple[int, int]]:
     """First row and length of slices whose texts hold at most ``max_bytes``
     together (a single longer text gets a slice of its own), which bounds the

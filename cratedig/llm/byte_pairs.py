@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import HashIndex, row_slices, slice_bounds
+from cratedig.llm.arrays import HashIndex, bound_batches, row_slices, slice_bounds
 from cratedig.llm.pieces import PieceEncoder
 
 NO_PAIR = np.int32(2**31 - 1)
@@ -163,5 +163,6 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
             ids = _token_ids(batch.column("text"), ranks_path)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, _token_bytes(ids, ranks_path)], ["doc_id", "ids", "decoded"])
 
+    bound_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(coded, f"doc_id {kind}, ids array<int>, decoded binary")

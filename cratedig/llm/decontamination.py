@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import HashIndex, row_slices, slice_bounds, span_hashes, utf8_view, word_spans
+from cratedig.llm.arrays import HashIndex, bound_batches, row_slices, slice_bounds, span_hashes, utf8_view, word_spans
 
 # A passage is two neighbouring strides of words.
 STRIDE = 16
@@ -231,6 +231,7 @@ def all_matches(docs: DataFrame, benchmark: DataFrame) -> Column:
     ``ITEMS_AT_ONCE`` items, so that a task never holds more.  Null and blank
     items match nothing, nor do null texts.
     """
+    bound_batches(docs.sparkSession)
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     blocks = max(1, math.ceil(rows.count() / ITEMS_AT_ONCE))
     found = []

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import checkpoint_root
-from cratedig.llm.arrays import mix64, ranges, row_slices, shingle_sets, utf8_view, whole_groups
+from cratedig.llm.arrays import bound_batches, mix64, ranges, row_slices, shingle_sets, utf8_view, whole_groups
 from cratedig.operators.graph import connected_components
 
 BANDS, BAND_ROWS = 30, 5
@@ -190,6 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     has no component_id and links nothing.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     percent = round(100 * similarity)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = texts.mapInArrow(

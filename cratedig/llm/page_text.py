@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import row_slices, whole_groups
+from cratedig.llm.arrays import bound_batches, row_slices, whole_groups
 from cratedig.llm.url_rules import url_parts
 
 # Elements that stand inside a line of text; all others end a block.
@@ -176,6 +176,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     A null or empty page has an empty text.  Pages without a host share one wrapper.
     """
+    bound_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", url_parts("url")[0].alias("host"), F.col("html").cast("string"))
     found = rows.join(wrappers(rows.select("host", "html")), "host", "left")
     text = F.arrow_udf(_extract, "string")("html", "slots")

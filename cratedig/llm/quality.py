@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import checkpoint_root
-from cratedig.llm.arrays import slice_bounds, span_hashes, utf8_view, word_spans
+from cratedig.llm.arrays import bound_batches, slice_bounds, span_hashes, utf8_view, word_spans
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -141,5 +141,6 @@ def quality_decisions(docs: DataFrame) -> DataFrame:
     fails for its lack of words.  Rows that repeat a doc_id are judged each.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     measured = docs.select("doc_id", "lang", "source", measures(F.col("text").cast("string")).alias("m")).checkpoint()
     return judge(measured, adaptive_thresholds(measured)).select("doc_id", "m.*", "base_failed", "kept")

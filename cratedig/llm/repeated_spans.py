@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import mix64, ranges, row_slices, span_hashes, utf8_view, whole_groups
+from cratedig.llm.arrays import bound_batches, mix64, ranges, row_slices, span_hashes, utf8_view, whole_groups
 
 SPAN = 50
 # Bytes of the short strings that stand for the longer ones they lie in: long
@@ -253,6 +253,7 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     A null text counts as empty.  Rows without doc_id are returned whole and
     make nothing a repeat.  Rows that repeat a doc_id don't repeat each other.
     """
+    bound_batches(docs.sparkSession)
     if dict(docs.dtypes)["doc_id"] != "bigint":  # a cast that does nothing would keep the shuffle below from being shared
         docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cratedig.config import checkpoint_root
 from cratedig.llm import quality
+from cratedig.llm.arrays import bound_batches
 from cratedig.llm.decontamination import all_matches
 from cratedig.llm.near_duplicates import near_duplicates
 from cratedig.llm.repeated_spans import remove_repeated_spans
@@ -24,6 +25,7 @@ def _small(table: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """Documents that pass the quality rules."""
+    bound_batches(docs.sparkSession)
     measure = quality.measures(F.col("text").cast("string")).alias("m")
     limits = _small(quality.adaptive_thresholds(docs.select("lang", "source", measure)))
     judged = quality.judge(docs.select(F.struct("*").alias("row"), "lang", "source", measure), limits)

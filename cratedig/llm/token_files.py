@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import row_slices
+from cratedig.llm.arrays import bound_batches, row_slices
 from cratedig.llm.pieces import PieceEncoder
 
 SHARDS = "shards.parquet"
@@ -65,6 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     files with the same content.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     files, root = _folder(folder)
     files.create_dir(root, recursive=True)
 
