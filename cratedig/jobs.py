@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cratedig.config import fresh_output_dir
 from cratedig.operators import browse, diff, enrich, exports, graph, history, images, links
+from cratedig.operators import merge
 from cratedig.operators import metadata as meta
 from cratedig.operators import parse, predict, requests
 from cratedig.plans import refresh as plans
@@ -121,7 +122,10 @@ def extract_name_collisions(spark: SparkSession, d: str) -> DataFrame:
 # --- links and lists ------------------------------------------------------
 
 def canonicalize_links(spark: SparkSession, d: str) -> DataFrame:
-    return links.canonicalize_links(_sheet(spark, d))
+    """Canonical links; unknown ones are also written as issues."""
+    canonical = links.canonicalize_links(_sheet(spark, d))
+    _saved(spark, links.unknown_link_issues(canonical), "unknown_links")
+    return canonical
 
 
 def normalize_lists(spark: SparkSession, d: str) -> DataFrame:
@@ -140,6 +144,14 @@ def duplicate_links(spark: SparkSession, d: str) -> DataFrame:
     return links.duplicate_links(compared)
 
 
+def merge_duplicates(spark: SparkSession, d: str) -> DataFrame:
+    """The sheet with one row per link; the rows merged away are written beside it."""
+    sheet = _sheet(spark, d, unwrap=False)
+    merged = _saved(spark, merge.merge_duplicates(sheet), "merged_sheet")
+    _saved(spark, sheet.join(merged.select("row_id"), "row_id", "left_anti"), "merged_away")
+    return merged
+
+
 # --- metadata store -------------------------------------------------------
 
 def upsert_metadata(spark: SparkSession, d: str) -> DataFrame:
@@ -288,7 +300,10 @@ def predict_scores(spark: SparkSession, d: str) -> DataFrame:
 # --- published files ------------------------------------------------------
 
 def export_json(spark: SparkSession, d: str) -> DataFrame:
-    return exports.export_json(_sheet(spark, d), fresh_output_dir(spark, "albums_json"))
+    """The JSON dump; rows left out for an error are written as issues beside it."""
+    sheet = _sheet(spark, d)
+    _saved(spark, parse.parse_issues(sheet).filter("severity = 'error'"), "export_errors")
+    return exports.export_json(sheet, fresh_output_dir(spark, "albums_json"))
 
 
 def read_json_dump(spark: SparkSession, d: str) -> DataFrame:
