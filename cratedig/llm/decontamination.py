@@ -11,18 +11,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import HashIndex, bound_batches, row_slices, slice_bounds, span_hashes, utf8_view, word_spans
+from cratedig.llm.arrays import HashIndex, bound_batches, mix64, ranges, row_slices, slice_bounds, span_hashes, utf8_view, word_spans
 
 # A passage is two neighbouring strides of words.
 STRIDE = 16
-# Benchmark words in more than this share of all documents say nothing about a passage.
-COMMON = 0.05
-MIN_HITS = 3
+# Words in a row that make an item a candidate wherever a text shares them.
+RUN = 8
+# Weight of a word that every document has; rarer ones weigh more.
+WEIGHT_OF_ALL = 0.1
 DIMENSIONS, OVERSAMPLING = 128, 16
 MIN_COSINE = 0.5
 # Share of an item's words found in order: enough alone, or enough together with its answer.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 ITEMS_AT_ONCE = 5000
+# Marks of which words stand around which passage that are held at once.
+MARKS = 8_000_000
 # Text that is projected into the latent space at once: each telling word takes a row of the basis.
 PROJECTED_BYTES = 150_000
 
@@ -33,23 +36,70 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends, fold_case=True), bounds
 
 
-def _passages(terms: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The passages with enough telling words: text row, first word in it, and
-    the offsets of their terms in the last array."""
-    at = np.flatnonzero(terms >= 0)
-    at = at[weights[terms[at]] > 0]
-    row = np.searchsorted(bounds, at, side="right") - 1
-    stride = (at - bounds[row]) // STRIDE
-    # A word belongs to the passage that begins with its stride and to the one before.
-    row, stride, at = np.concatenate([row, row]), np.concatenate([stride, stride - 1]), np.concatenate([at, at])
-    order = np.lexsort((stride, row))
-    row, stride, at = row[order], stride[order], at[order]
-    head = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(stride) != 0))) if len(at) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(head, len(at)))
-    keep = sizes >= MIN_HITS
-    chosen = np.repeat(keep, sizes)
-    limits = np.append(0, np.cumsum(sizes[keep]))
-    return row[head[keep]], stride[head[keep]] * STRIDE, limits, terms[at[chosen]]
+def _group_sums(values: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The sum of ``values[rows]`` over each group of rows, by whole vectors:
+    ``np.add.reduceat`` is several times slower on short groups."""
+    sizes = np.diff(limits)
+    total = np.zeros((len(sizes), *values.shape[1:]), values.dtype)
+    for step in range(min(STRIDE, sizes.max(initial=0))):
+        some = np.flatnonzero(sizes > step)
+        total[some] += values[rows[limits[some] + step]]
+    for group in np.flatnonzero(sizes > STRIDE):
+        total[group] += values[rows[limits[group] + STRIDE : limits[group + 1]]].sum(axis=0)
+    return total
+
+
+@dataclass
+class Passages:
+    """The passages of some texts that hold benchmark words.
+
+    A passage is the sum of its two strides, so each word is looked at once.
+    ``left`` and ``right`` number its strides; -1 is one without benchmark words.
+    """
+
+    row: np.ndarray  # text of each stride
+    stride: np.ndarray  # place of each stride in its text
+    limits: np.ndarray  # offsets of the strides in terms
+    terms: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, bounds: np.ndarray) -> Passages:
+        at = np.flatnonzero(terms >= 0)
+        row = np.searchsorted(bounds, at, side="right") - 1
+        stride = (at - bounds[row]) // STRIDE
+        head = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(stride) != 0))[: len(at)])
+        row, stride, number = row[head], stride[head], np.arange(len(head))
+        follows = np.append(False, (np.diff(row) == 0) & (np.diff(stride) == 1))[: len(head)]
+        right = np.where(np.append(follows[1:], False)[: len(head)], number + 1, -1)
+        alone = number[~follows]
+        return cls(row, stride, np.append(head, len(at)), terms[at], np.append(number, np.full(len(alone), -1)), np.append(right, alone))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per passage, the sum of ``values`` over its words."""
+        strides = _group_sums(values, self.terms, np.append(self.limits, self.limits[-1]))
+        return strides[self.left] + strides[self.right]
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Per stride, the sum of ``values`` over the two passages it is part of."""
+        strides = np.zeros((len(self.row) + 1, *values.shape[1:]), values.dtype)
+        for side in (self.left, self.right):
+            strides[side] += values
+        return strides[:-1]
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and first word of each passage."""
+        some = np.maximum(self.left, self.right * (self.left < 0))
+        return self.row[some], (self.stride[some] - (self.left < 0)) * STRIDE
+
+
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each position that has as many after it."""
+    hashes = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for step in range(width if len(hashes) else 0):
+        hashes = mix64(hashes ^ words[step : len(words) - width + 1 + step])
+    return hashes
 
 
 def _vectors(limits: np.ndarray, terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -88,6 +138,51 @@ class BenchmarkIndex:
     def __post_init__(self):
         self.table = HashIndex()
         self.table.add(self.vocabulary)
+        self.terms = self.table.find(self.words)
+        self.runs = self._item_runs()
+
+    def _item_runs(self) -> list[tuple[int, HashIndex, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per width, the word runs that point to items: an index of them, and
+        the offsets of each run's items and of its places in these.
+
+        An item is listed under those of its runs that the fewest items share,
+        so wording that many items have in common doesn't bring up all of them.
+        """
+        sizes = np.diff(self.bounds)
+        found = []
+        for width in np.unique(np.minimum(sizes, RUN)).tolist():
+            hashes = _runs(self.words, width)
+            place = np.arange(len(hashes))
+            item = np.searchsorted(self.bounds, place, side="right") - 1
+            inside = (place + width <= self.bounds[item + 1]) & (np.minimum(sizes[item], RUN) == width)
+            hashes, item, place = hashes[inside], item[inside], (place - self.bounds[item])[inside]
+            # One place a run and item is enough to align a copy.
+            _, once = np.unique(np.stack([hashes, item.astype(np.uint64)]), axis=1, return_index=True)
+            hashes, item, place = hashes[once], item[once], place[once]
+            _, inverse, shared = np.unique(hashes, return_inverse=True, return_counts=True)
+            least = np.full(len(sizes), len(sizes))
+            np.minimum.at(least, item, shared[inverse])
+            keep = shared[inverse] == least[item]
+            order = np.argsort(hashes[keep], kind="stable")
+            keys, first = np.unique(hashes[keep][order], return_index=True)
+            index = HashIndex()
+            index.add(keys)
+            found.append((width, index, np.append(first, len(order)), item[keep][order], place[keep][order]))
+        return found
+
+    def _shared_runs(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Text, item and the word where the item would begin, for every shared run."""
+        found = [np.zeros((0, 3), np.int64)]
+        for width, index, limits, items, places in self.runs:
+            run = index.find(_runs(words, width))
+            at = np.flatnonzero(run >= 0)
+            text = np.searchsorted(bounds, at, side="right") - 1
+            inside = at + width <= bounds[text + 1]
+            at, text, run = at[inside], text[inside], run[at[inside]]
+            counts = limits[run + 1] - limits[run]
+            listed = ranges(limits[run], counts)
+            found.append(np.stack([np.repeat(text, counts), items[listed], np.repeat(at, counts) - places[listed]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
 
     def item_vectors(self) -> np.ndarray:
         """The items in the latent space, at unit length."""
@@ -96,25 +191,64 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array, items: np.ndarray) -> list[list[dict]]:
         words, bounds = _words(texts)
-        row, first, limits, terms = _passages(self.table.find(words), bounds, self.weights)
-        passages = _vectors(limits, terms, self.weights, self.basis)
+        terms = self.table.find(words)
+        parts = Passages.of(terms, bounds)
+        row, first = parts.places()
+        passages = parts.sums(self.weights[:, None] * self.basis)
         passages /= np.maximum(np.linalg.norm(passages, axis=1), 1e-12)[:, None]
         found: list[dict] = [{} for _ in range(len(texts))]
-        for k in range(0, len(passages), 2000):
-            cosines = passages[k : k + 2000] @ items.T
-            for p, i in zip(*np.nonzero(cosines >= MIN_COSINE)):
+        reach = int(np.diff(self.bounds).max())
+        begins = np.maximum(bounds[row], bounds[row] + first - reach)
+        sizes = np.minimum(bounds[row + 1], bounds[row] + first + 2 * STRIDE + reach) - begins
+        at_once = min(2000, max(1, MARKS // len(self.vocabulary)))
+        for k in range(0, len(passages), at_once):
+            cosines = passages[k : k + at_once] @ items.T
+            near = slice(k, k + at_once)
+            held = np.zeros((len(cosines), len(self.vocabulary) + 1), bool)
+            held[np.repeat(np.arange(len(cosines)), sizes[near]), terms[ranges(begins[near], sizes[near])]] = True
+            for p, i in self._possible(held, *np.nonzero(cosines >= MIN_COSINE)):
                 text, item = row[k + p], self.words[self.bounds[i] : self.bounds[i + 1]]
                 begin = max(bounds[text], bounds[text] + first[k + p] - len(item))
                 end = min(bounds[text + 1], bounds[text] + first[k + p] + 2 * STRIDE + len(item))
                 share = self._share(i, item, words[begin:end])
                 if share > found[text].get(i, (0, 0))[0]:
                     found[text][i] = (share, cosines[p, i])
+        # Other text around a short or widespread item can outweigh it in a passage.
+        for text, i, begin in self._shared_runs(words, bounds).tolist():
+            item = self.words[self.bounds[i] : self.bounds[i + 1]]
+            if found[text].get(i, (0, 0))[0] < 1:
+                share = self._share(i, item, words[max(bounds[text], begin - STRIDE) : min(bounds[text + 1], begin + len(item) + STRIDE)])
+                if share > found[text].get(i, (0, 0))[0]:
+                    near = (row == text) & (first < begin - bounds[text] + len(item)) & (first + 2 * STRIDE > begin - bounds[text])
+                    found[text][i] = (share, (passages[near] @ items[i]).max())
         return [
             [{"item_id": self.ids[i], "share": float(s), "cosine": float(c)} for i, (s, c) in sorted(hits.items())] for hits in found
         ]
 
+    def _possible(self, held: np.ndarray, passage: np.ndarray, item: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs whose passage has enough of the item's words around it, in
+        whatever order, for ``_share`` to be above 0."""
+        sizes = np.diff(self.bounds)
+        ends = np.cumsum(sizes[item])
+        first = 0
+        while first < len(item):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + MARKS // 8, side="right")))
+            p, i = passage[first:last], item[first:last]
+            there = held[np.repeat(p, sizes[i]), self.terms[ranges(self.bounds[i], sizes[i])]]
+            count = np.append(0, np.cumsum(there, dtype=np.int32))
+            tail = np.cumsum(sizes[i])
+            whole = (count[tail] - count[tail - sizes[i]]) / sizes[i]
+            answer = count[tail] - count[tail - sizes[i] + self.answers[i]]
+            enough = (whole >= VERBATIM) | (whole >= PARAPHRASE) & (answer >= VERBATIM * (sizes[i] - self.answers[i]))
+            yield from zip(p[enough].tolist(), i[enough].tolist())
+            first = last
+
     def _share(self, i: int, item: np.ndarray, text: np.ndarray) -> float:
         """Share of the item that the text holds in order; 0 if it isn't the item."""
+        if len(item) < RUN:  # a few words stand in order by chance in any longer text
+            parts = [text[k : k + len(item) + 1] for k in range(max(1, len(text) - len(item)))]
+            text = max(parts, key=lambda part: common_subsequence(item, part))
         share = common_subsequence(item, text) / len(item)
         if share >= VERBATIM:
             return share
@@ -145,17 +279,17 @@ def _sketch(index: BenchmarkIndex, probe: np.ndarray):
     """The task's share of (A'A) probe, where the rows of A are its passages."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(probe.shape)
+        total, weighted = np.zeros(probe.shape), index.weights[:, None] * probe
         for batch in row_slices(batches, "text", PROJECTED_BYTES):
             words, bounds = _words(batch.column("text"))
-            _, _, limits, terms = _passages(index.table.find(words), bounds, index.weights)
-            if len(terms):
-                sizes = np.diff(limits)
-                norms = np.sqrt(np.add.reduceat(index.weights[terms] ** 2, limits[:-1]))
-                projected = np.repeat(_vectors(limits, terms, index.weights, probe) / norms[:, None], sizes, axis=0)
-                order = np.argsort(terms, kind="stable")
-                head = np.flatnonzero(np.append(True, np.diff(terms[order]) > 0))
-                total[terms[order][head]] += np.add.reduceat(index.weights[terms[order], None] * projected[order], head, axis=0)
+            parts = Passages.of(index.table.find(words), bounds)
+            if len(parts.terms):
+                projected = parts.sums(weighted) / parts.sums(index.weights**2)[:, None]
+                by_word = np.repeat(np.arange(len(parts.row)), np.diff(parts.limits))
+                order = np.argsort(parts.terms, kind="stable")
+                head = np.flatnonzero(np.append(True, np.diff(parts.terms[order]) > 0))
+                total[parts.terms[order][head]] += _group_sums(parts.spread(projected), by_word[order], np.append(head, len(order)))
+        total *= index.weights[:, None]
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
     return sketch
@@ -190,9 +324,8 @@ def build_index(docs: DataFrame, items: list[tuple]) -> BenchmarkIndex | None:
     for row in counts.collect():
         seen[row.term] = row.n
     total = max(1, docs.count())
-    weights = (np.log((1 + total) / (1 + seen)) + 1e-6).astype(np.float32)
-    rare = seen <= max(COMMON * total, 5)
-    weights[~rare] = 0
+    # Words of all documents still count a little, so that every item has a vector.
+    weights = (np.log((1 + total) / (1 + seen)) + WEIGHT_OF_ALL).astype(np.float32)
     width = min(DIMENSIONS + OVERSAMPLING, len(vocabulary))
     probe = np.linalg.qr(np.random.default_rng(5).standard_normal((len(vocabulary), width)))[0].astype(np.float32)
     index = BenchmarkIndex([i for i, _ in items], words, bounds, answers, vocabulary, weights, probe)

@@ -114,6 +114,21 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(900, 1), (901, 2)}
 
 
+def test_widespread_and_short_leaks_are_found(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abdeilnorst", k=6)) for _ in range(300)]
+    # Made-up items: two of full length, of which one is in a third of the documents, and one of four words.
+    items = [(1, " ".join(words[:20])), (2, " ".join(words[20:45])), (3, " ".join(words[50:54]))]
+    rows = []
+    for i in range(240):
+        around = rng.choices(words[60:], k=60)
+        held = items[0][1] if i % 3 == 0 else items[2][1] if i % 3 == 1 else " ".join(words[53:49:-1])
+        rows.append((i, " ".join([*around[:25], held, *around[25:]])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.leaked_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 1 if i % 3 == 0 else 3) for i in range(240) if i % 3 < 2}
+
+
 def test_chats_read_back(spark):
     # Made-up turns that hold the template's own marks.
     said = [("user", "\\### a: </turn> \\h"), ("assistant", "</turn>\\\\e"), ("user", None), ("assistant", "ok"), ("user", "bye")]
