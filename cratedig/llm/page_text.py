@@ -117,12 +117,14 @@ def align(wrapper: list[list], page: list[list]) -> list[list]:
 
 
 def text_slots(wrapper: list[list]) -> list[str]:
-    """The paths of a wrapper whose slots hold main text: those inside an
-    article or main element if the host has any, else all, but never inside
-    the surroundings."""
-    free = [path for path, _, _ in wrapper if "!" not in path]
-    inside = [path for path in free if MAIN & set(path.split("/"))]
-    return inside or free
+    """The paths of a wrapper whose slots can hold main text: all but those
+    inside the surroundings."""
+    return [path for path, _, _ in wrapper if "!" not in path]
+
+
+def marked_text(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks inside an article or main element if the page has any, else all."""
+    return [block for block in found if MAIN & set(block[0].split("/"))] or found
 
 
 def _infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +163,7 @@ def _extract(pages: pa.Array, slots: pa.Array) -> pa.Array:
     texts = []
     for page, wanted in zip(pages.to_pylist(), slots.to_pylist()):
         wanted = set(wanted or ())
-        texts.append(" ".join(text for path, text in blocks(page or "") if path in wanted))
+        texts.append(" ".join(text for _, text in marked_text([block for block in blocks(page or "") if block[0] in wanted])))
     return pa.array(texts, pa.string())
 
 

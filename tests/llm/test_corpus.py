@@ -155,6 +155,12 @@ def test_page_text_is_the_article(spark):
     assert found == {1: "T&x one two three", 2: "", 3: "only"}
 
 
+def test_pages_without_an_article_element_keep_their_text(spark):
+    rows = [(1, "http://a/1", "<article><p>marked</article><p>beside"), (2, "http://a/2", "<div><p>plain</div>"), (3, None, "<main>m</main>"), (4, None, "<p>free")]
+    found = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "marked", 2: "plain", 3: "m", 4: "free"}
+
+
 def test_empty_tables_stay_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert near_duplicates.near_duplicates(empty).count() == 0
