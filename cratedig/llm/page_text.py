@@ -1,17 +1,18 @@
-"""Main text of web pages, by wrappers inferred from the pages of each host."""
+"""Main text of web pages, by templates inferred from the pages of each host."""
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.llm.arrays import bound_batches, row_slices, whole_groups
+from cratedig.config import checkpoint_root
+from cratedig.llm.arrays import bound_batches, row_slices
 from cratedig.llm.url_rules import url_parts
 
 # Elements that stand inside a line of text; all others end a block.
@@ -76,110 +77,69 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def page_pattern(paths: list[str]) -> list[list]:
-    """A page as a union-free expression: items [path, repeated, optional]."""
-    items: list[list] = []
-    for path in paths:
-        if items and items[-1][0] == path:
-            items[-1][1] = True
-        else:
-            items.append([path, False, False])
-    return _fold(items)
-
-
-def _fold(items: list[list]) -> list[list]:
-    """Write an item that comes again later as one repeated item."""
-    seen: dict[str, list] = {}
-    for item in items:
-        if item[0] in seen:
-            seen[item[0]][1] = True
-        else:
-            seen[item[0]] = item
-    return list(seen.values())
-
-
-def align(wrapper: list[list], page: list[list]) -> list[list]:
-    """The expression that covers both: items of only one side become optional,
-    in the order in which both sides have them where they agree."""
-    places = {item[0]: i for i, item in enumerate(page)}
-    merged, done = [], 0
-    for path, repeated, optional in wrapper:
-        at = places.get(path)
-        if at is None:
-            merged.append([path, repeated, True])
-            continue
-        if at >= done:
-            merged += [[p, r, True] for p, r, _ in page[done:at]]
-            done = at + 1
-        merged.append([path, repeated or page[at][1], optional or page[at][2]])
-    merged += [[p, r, True] for p, r, _ in page[done:]]
-    return _fold(merged)
-
-
-def text_slots(wrapper: list[list]) -> list[str]:
-    """The paths of a wrapper whose slots can hold main text: all but those
-    inside the surroundings."""
-    return [path for path, _, _ in wrapper if "!" not in path]
+def main_blocks(page: str) -> tuple[list[tuple[str, str]], bool]:
+    """The blocks that can be main text, never those inside the surroundings,
+    and whether the page marks them: then they are all inside article or main."""
+    free = [block for block in blocks(page) if "!" not in block[0]]
+    marked = [block for block in free if MAIN & set(block[0].split("/"))]
+    return marked or free, bool(marked)
 
 
-def marked_text(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """The blocks inside an article or main element if the page has any, else all."""
-    return [block for block in found if MAIN & set(block[0].split("/"))] or found
+def _key(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper per host from the pages of a task."""
-    wrappers: dict[str, list[list]] = {}
-    known: set[tuple[str, str]] = set()
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key of each different string of the pages that don't mark their main
+    text, and one null a page."""
     for batch in row_slices(batches, "html"):
+        rows = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            pattern = page_pattern([path for path, _ in blocks(page or "")])
-            key = (host, json.dumps(pattern))
-            if key not in known:
-                known.add(key)
-                wrappers[host] = align(wrappers[host], pattern) if host in wrappers else pattern
-    yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array([json.dumps(w) for w in wrappers.values()], pa.string())], ["host", "wrapper"])
+            found, marked = main_blocks(page or "")
+            if found and not marked:
+                keys = sorted({_key(*block) for block in found})
+                rows += [(host, _key(*map(str, keys)), key) for key in (None, *keys)]
+        hosts, pages, strings = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(strings, pa.int64())], ["host", "page", "string"])
 
 
-def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, groups in whole_groups(batches, ["host"]):
-        hosts, parts = table.column("host").to_pylist(), table.column("wrapper").to_pylist()
-        slots = []
-        for first, last in zip(groups[:-1], groups[1:]):
-            wrapper = json.loads(parts[first])
-            for part in parts[first + 1 : last]:
-                wrapper = align(wrapper, json.loads(part))
-            slots.append(text_slots(wrapper))
-        yield pa.RecordBatch.from_arrays([pa.array([hosts[i] for i in groups[:-1]], pa.string()), pa.array(slots, pa.list_(pa.string()))], ["host", "slots"])
+def templates(pages: DataFrame) -> DataFrame:
+    """host and template: keys of the strings that stay equal from page to page.
 
-
-def wrappers(pages: DataFrame) -> DataFrame:
-    """host and slots: the element paths that hold main text on the host's pages."""
-    own = pages.mapInArrow(_infer, "host string, wrapper string")
-    return own.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(_merge, "host string, slots array<string>")
+    Strings are matched together with the path of their elements.  One that
+    most of a host's different pages have belongs to the template, so that a
+    page without the menu doesn't make the menu main text; all others are slots.
+    """
+    checkpoint_root(pages.sparkSession)
+    strings = pages.mapInArrow(_strings, "host string, page long, string long").distinct()
+    counts = strings.groupBy("host", "string").agg(F.count("*").alias("n")).filter("string is null or n > 1").checkpoint()
+    totals = counts.filter("string is null").select("host", F.col("n").alias("n_pages"))
+    equal = counts.filter("string is not null").join(totals, "host").filter("2 * n > n_pages")
+    return equal.groupBy("host").agg(F.collect_list("string").alias("template"))
 
 
-def _extract(pages: pa.Array, slots: pa.Array) -> pa.Array:
+def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
     texts = []
-    for page, wanted in zip(pages.to_pylist(), slots.to_pylist()):
-        wanted = set(wanted or ())
-        texts.append(" ".join(text for _, text in marked_text([block for block in blocks(page or "") if block[0] in wanted])))
+    for page, template in zip(pages.to_pylist(), templates.to_pylist()):
+        found, marked = main_blocks(page or "")
+        fixed = set() if marked else set(template or ())
+        texts.append(" ".join(block[1] for block in found if not fixed or _key(*block) not in fixed))
     return pa.array(texts, pa.string())
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """The article of each page, without what surrounds it.
 
-    ``pages`` needs page_id, url and html.  All pages of a host are folded into
-    one wrapper: their block structures are aligned one by one, and mismatches
-    become optional or repeated items.  The wrapper's text slots then say which
-    blocks of each page are main text.  Returns page_id, url, text and n_chars
-    (code points).  Blocks are joined by one space, in page order.
+    ``pages`` needs page_id, url and html.  Where a page has article or main
+    elements, they hold its main text.  Other pages are compared with those of
+    their host: strings that stay equal are its template, and what differs is
+    main text.  Returns page_id, url, text and n_chars (code points).  Blocks
+    are joined by one space, in page order.
 
-    A null or empty page has an empty text.  Pages without a host share one wrapper.
+    A null or empty page has an empty text.  Pages without a host share one template.
     """
     bound_batches(pages.sparkSession)
     rows = pages.select("page_id", "url", url_parts("url")[0].alias("host"), F.col("html").cast("string"))
-    found = rows.join(wrappers(rows.select("host", "html")), "host", "left")
-    text = F.arrow_udf(_extract, "string")("html", "slots")
+    found = rows.join(templates(rows.select("host", "html")), "host", "left")
+    text = F.arrow_udf(_extract, "string")("html", "template")
     return found.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

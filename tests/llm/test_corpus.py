@@ -161,6 +161,15 @@ def test_pages_without_an_article_element_keep_their_text(spark):
     assert found == {1: "marked", 2: "plain", 3: "m", 4: "free"}
 
 
+def test_what_repeats_on_a_host_is_not_main_text(spark):
+    page = "<div>Home</div><div><p>story {0}<p>more {0}</div><p>All rights kept"
+    rows = [(i, f"http://a/{i}", page.format(i)) for i in range(4)] + [(9, "http://a/9", "<div>alone"), (10, "http://b/", page.format(10))]
+    rows.append((11, "http://a/copy", page.format(1)))
+    found = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = {9: "alone", 10: "Home story 10 more 10 All rights kept", 11: "story 1 more 1"}
+    assert found == {i: f"story {i} more {i}" for i in range(4)} | whole
+
+
 def test_empty_tables_stay_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert near_duplicates.near_duplicates(empty).count() == 0
