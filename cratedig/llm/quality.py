@@ -97,27 +97,56 @@ def rates(m: Column) -> dict[str, Column]:
     }
 
 
-# A rate is too high beyond the upper quartile plus SPREAD times its distance from the
-# median, plus a margin that lets texts of a very uniform source differ a little.
-SPREAD = 3.0
+# A rate is too high beyond the median plus SPREAD times the distance from there to the
+# upper quartile, plus a margin that lets texts of a very uniform source differ a little.
+SPREAD = 4.0
 MARGINS = {"symbols": 0.03, "dup_lines": 0.05, "word_length": 4.0}
+# A group's median counts as much as that of the wider group when it has so many texts.
+TRUSTED_TEXTS = 20
+# Scripts without spaces have very long words, so languages aren't compared by these.
+WITHIN_LANGUAGE = ("word_length",)
 
 
 def adaptive_thresholds(measured: DataFrame) -> DataFrame:
     """One row per (lang, source) with the highest accepted value of each rate,
-    from mergeable quantile sketches of all its texts that pass the fixed rules."""
+    from mergeable quantile sketches of all its texts that pass the fixed rules.
+
+    A source is held against its language, and a language against all texts:
+    the median of a small group is drawn towards the wider one's and never
+    counts beyond the wider limit, and the spread is at most the wider one's.
+    So a group that is small or full of junk doesn't set its own standard.
+    """
+    checkpoint_root(measured.sparkSession)
     values = rates(F.col("m"))
     sketches = (
         measured.filter(~base_failed(F.col("m")))
         .groupBy("lang", "source")
         .agg(*[F.kll_sketch_agg_double(value).alias(name) for name, value in values.items()])
+        .checkpoint()
     )
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in values]
 
-    def limit(name: str) -> Column:
+    def figures(name: str) -> Column:
         middle, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.75))
-        return (upper + SPREAD * (upper - middle) + MARGINS[name]).alias(f"max_{name}")
-
-    return sketches.select("lang", "source", *[limit(name) for name in values])
+        return F.struct(F.kll_sketch_get_n_double(name).alias("n"), middle.alias("middle"), (upper - middle).alias("spread")).alias(name)
+
+    def limit(name: str, group: Column) -> Column:
+        return group.middle + SPREAD * group.spread + MARGINS[name]
+
+    def held(name: str, group: Column, wider: Column) -> Column:
+        drawn = wider.middle + (group.middle - wider.middle) * group.n / (group.n + TRUSTED_TEXTS)
+        return F.struct(F.least(drawn, limit(name, wider)).alias("middle"), F.least(group.spread, wider.spread).alias("spread"))
+
+    everything = sketches.groupBy(F.lit(True)).agg(*merged).select(*[figures(name) for name in values]).first()
+    languages = sketches.groupBy("lang").agg(*merged).select(F.col("lang").alias("wider_lang"), *[figures(name) for name in values])
+    for name in values:
+        if name not in WITHIN_LANGUAGE:
+            total = F.struct(*[F.lit(everything and everything[name][k]).cast("double").alias(k) for k in ("middle", "spread")])
+            languages = languages.withColumn(name, held(name, F.col(name), total))
+    languages = languages.withColumnsRenamed({name: f"wider_{name}" for name in values})
+    sources = sketches.select("lang", "source", *[figures(name) for name in values])
+    joined = sources.join(languages, F.col("lang").eqNullSafe(F.col("wider_lang")))
+    return joined.select("lang", "source", *[limit(name, held(name, F.col(name), F.col(f"wider_{name}"))).alias(f"max_{name}") for name in values])
 
 
 def judge(measured: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -94,6 +94,18 @@ def test_quality_counts_and_rules(spark):
     assert found[102].base_failed and found[102].n_words == 0
 
 
+def test_a_bad_or_tiny_source_does_not_set_its_own_standard(spark):
+    def text(i, mark=""):
+        return " ".join(f"word{i}x{k}{mark}" for k in range(40))
+
+    # Made-up junk: every word ends in symbols.
+    rows = [(i, text(i), "en", "good") for i in range(200)]
+    rows += [(1000 + i, text(i, "##" if i % 5 < 2 else ""), "en", "bad") for i in range(50)]
+    rows += [(2000, text(0, "##"), "en", "tiny"), (2001, text(1, "##"), None, None), (2002, text(2), "fr", "tiny")]
+    found = quality.quality_decisions(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {i for i, t, *_ in rows if "#" in t}
+
+
 def test_toxicity_learns_words_and_sees_through_disguise(spark):
     rng = random.Random(3)
     plain = ["river", "table", "window", "green", "paper", "music"]
