@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.config import fresh_output_dir
-from cratedig.llm import byte_pairs, decontamination, near_duplicates, page_text, quality, repeated_spans, token_files, toxicity
+from cratedig.llm import byte_pairs, decontamination, divergence, near_duplicates, page_text, quality, repeated_spans, similarity_join, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages, with the passages' items."""
     return decontamination.leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents joined with those that share nine tenths of their three-word shingles."""
+    return similarity_join.similar_documents(_table(spark, folder, "documents"), words=3, similarity=0.9)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
