@@ -66,10 +66,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The checkpoint root as a path that Spark's writers take."""
+    root = checkpoint_root(spark)
+    return root[len("file:") :] if root.startswith("file:") else root
+
+
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/out/{job}-{uuid.uuid4().hex}"
-    return path
+    return f"{shared_dir(spark)}/out/{job}-{uuid.uuid4().hex}"

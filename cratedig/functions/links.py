@@ -75,6 +75,14 @@ def with_link_key(df, url: Column, base: str, prefix: str = "") -> "DataFrame":
     return out.drop(cell, path, m, r)
 
 
+def spread_null(key: Column, row_id: Column) -> Column:
+    """Join key with nulls replaced by distinct negative numbers.
+
+    Ids are positive, so the replacements never match; they only keep rows
+    without a key from piling up in a single shuffle partition."""
+    return F.coalesce(key, -1 - F.pmod(F.xxhash64(row_id), F.lit(1 << 20)))
+
+
 def strict_record_key(url: Column) -> tuple[Column, Column]:
     """(kind, id) of a stored record's URL, whose path must be exactly
     ``/master/DIGITS`` or ``/release/DIGITS`` (one trailing ``/`` allowed);

@@ -15,10 +15,13 @@ from cratedig.config import fresh_output_dir
 from cratedig.operators import browse, diff, enrich, exports, graph, history, images, links
 from cratedig.operators import merge
 from cratedig.operators import metadata as meta
-from cratedig.operators import parse, predict, requests
+from cratedig.operators import parse, predict, requests, suggest
+from cratedig.plans import affected, daily
 from cratedig.plans import refresh as plans
 from cratedig.sources import metadata as meta_source
 from cratedig.sources.files import read_json_dump as read_dump
+from cratedig.sources.kept import follow_files, kept_path
+from cratedig.sources.metadata import classify_metadata
 from cratedig.sources.sheet import scan_sheet as scan
 from cratedig.sources.tables import SCHEMAS, read_table, table_path
 from cratedig.streaming import stores
@@ -36,7 +39,10 @@ def _prior(spark, d, unwrap=True):
 
 
 def _store(spark, d):
-    return meta.upsert_metadata(read_table(spark, d, "metadata_raw"))
+    """The metadata store, kept between jobs: only fetch files that it has not seen are read."""
+    raw = read_table(spark, d, "metadata_raw")
+    kept = meta.metadata_store(spark, kept_path(spark, "metadata", table_path(d, "metadata_raw")))
+    return follow_files(kept, raw, lambda rows: classify_metadata(rows).filter("problem is null"))
 
 
 def _saved(spark, rows, name):
@@ -158,6 +164,10 @@ def upsert_metadata(spark: SparkSession, d: str) -> DataFrame:
     return _saved(spark, _store(spark, d), "metadata_store")
 
 
+def suggest_links(spark: SparkSession, d: str) -> DataFrame:
+    return suggest.suggest_links(_sheet(spark, d), meta.store_records(_store(spark, d)))
+
+
 def plan_fetches(spark: SparkSession, d: str) -> DataFrame:
     fetches = meta.plan_fetches(links.canonicalize_links(_sheet(spark, d)), _store(spark, d))
     return _saved(spark, fetches, "fetches")
@@ -186,7 +196,7 @@ def year_conflicts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pick_artwork(spark: SparkSession, d: str) -> DataFrame:
-    return enrich.pick_artwork(_sheet(spark, d), _store(spark, d))
+    return enrich.pick_artwork(_sheet(spark, d, unwrap=False), _store(spark, d))
 
 
 def enrich_linked(spark: SparkSession, d: str) -> DataFrame:
@@ -239,12 +249,24 @@ def score_changes(spark: SparkSession, d: str) -> DataFrame:
 
 # --- requests -------------------------------------------------------------
 
+def _listen_matches(spark, d):
+    """Listen requests matched once with the sheet, for every output of a job."""
+    return _saved(spark, requests.listen_matches(_sheet(spark, d), read_table(spark, d, "listen_requests")), "listen_matches")
+
+
 def mark_listened(spark: SparkSession, d: str) -> DataFrame:
     """The marked rows; the updated sheet and the refused requests are written beside them."""
-    marks = _saved(spark, requests.mark_listened(_sheet(spark, d), read_table(spark, d, "listen_requests")), "listens")
-    _saved(spark, requests.apply_listens(read_table(spark, d, "sheet_rows"), marks), "sheet")
-    _saved(spark, unmatched_listens(spark, d), "refused_listens")
-    return marks
+    matches = _listen_matches(spark, d)
+    _saved(spark, requests.apply_listens(read_table(spark, d, "sheet_rows"), requests.listen_winners(matches)), "sheet")
+    _saved(spark, requests.refused_listens(matches), "refused_listens")
+    return _saved(spark, requests.listen_marks(_sheet(spark, d), matches), "listens")
+
+
+def sheet_after_listens(spark: SparkSession, d: str) -> DataFrame:
+    """The whole sheet after the listen requests; the refused ones are written beside it."""
+    matches = _listen_matches(spark, d)
+    _saved(spark, requests.refused_listens(matches), "refused_listens")
+    return _saved(spark, requests.apply_listens(read_table(spark, d, "sheet_rows"), requests.listen_winners(matches)), "sheet")
 
 
 def unmatched_listens(spark: SparkSession, d: str) -> DataFrame:
@@ -273,6 +295,10 @@ def monthly_listens(spark: SparkSession, d: str) -> DataFrame:
     return history.monthly_listens(_albums(spark, d))
 
 
+def reason_progress(spark: SparkSession, d: str) -> DataFrame:
+    return history.reason_progress(_albums(spark, d))
+
+
 def approx_distinct_artists(spark: SparkSession, d: str) -> DataFrame:
     return history.approx_distinct_artists(_albums(spark, d))
 
@@ -347,18 +373,49 @@ def _refresh_inputs(spark, d):
 
 
 def refresh_sheet(spark: SparkSession, d: str) -> DataFrame:
-    return plans.refresh_sheet(*_refresh_inputs(spark, d))
+    """The refreshed sheet; its changes and the first duplicate link are written beside it."""
+    sheet, store, index = _refresh_inputs(spark, d)
+    result = plans.refresh(sheet, store, index)
+    _saved(spark, plans.report_changes(scan(sheet, unwrap=False), result), "refresh_report")
+    return result.rows
+
+
+def refresh_report(spark: SparkSession, d: str) -> DataFrame:
+    return plans.refresh_report(read_table(spark, d, "sheet_rows"), _store(spark, d))
+
+
+def refresh_affected(spark: SparkSession, d: str, since: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Rows that fetches from ``since`` on and finished uploads change; the whole refreshed sheet is written beside them."""
+    sheet, store, old_index = _refresh_inputs(spark, d)
+    newer = F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")
+    old_store = meta.upsert_metadata(read_table(spark, d, "metadata_raw").filter(~newer))
+    earlier = _saved(spark, plans.refresh(sheet, old_store, old_index, on_duplicate="report").rows, "sheet")
+    index = _saved(spark, images.upsert_image_index(old_index, read_table(spark, d, "upload_results")), "image_index")
+    found = affected.refresh_affected(sheet, earlier, store, store.filter(newer).select("kind", "id"), index, old_index)
+    _saved(spark, found.snapshot, "sheet")
+    return found.rows
+
+
+def daily_run(spark: SparkSession, d: str) -> DataFrame:
+    """The sheet after all requests, uploads and a refresh; snapshot, image index and reports are written beside it."""
+    sheet, store, index = _refresh_inputs(spark, d)
+    batches = [read_table(spark, d, name) for name in ("addition_requests", "listen_requests", "upload_results")]
+    return daily.daily_run(sheet, index, store, *batches, fresh_output_dir(spark, "daily")).rows
 
 
 def refresh_until_stable(spark: SparkSession, d: str) -> DataFrame:
+    """The sheet once a refresh changes nothing more, as a new snapshot."""
     rows, rounds = plans.refresh_until_stable(*_refresh_inputs(spark, d))
     log.info("refresh stable after %d rounds", rounds)
-    return rows
+    return _saved(spark, rows, "sheet")
 
 
 def metadata_update(spark: SparkSession, d: str) -> DataFrame:
     sheet, store, index = _refresh_inputs(spark, d)
-    return plans.metadata_update(sheet, store, index, fresh_output_dir(spark, "metadata_update")).snapshot
+    update = plans.metadata_update(sheet, store, index, fresh_output_dir(spark, "metadata_update"))
+    log.info("cells written: %d", update.cells_written)
+    _saved(spark, update.first_duplicate, "first_duplicate")
+    return update.snapshot
 
 
 def write_back(spark: SparkSession, d: str) -> DataFrame:
@@ -381,8 +438,12 @@ def publish(spark: SparkSession, d: str) -> DataFrame:
 # --- streams --------------------------------------------------------------
 
 def _stream(spark, d, name):
-    """Stream a table from its own path, a file or a folder of part files."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(table_path(d, name))
+    """Stream a table from its own path, a file or a folder of part files.
+
+    A stream takes a single file only by a pattern, so the path's last letter
+    is written as one."""
+    path = table_path(d, name)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_metadata_upsert(spark: SparkSession, d: str) -> DataFrame:
@@ -397,6 +458,12 @@ def stream_listen_requests(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def stream_listen_rejects(spark: SparkSession, d: str) -> DataFrame:
+    state = fresh_output_dir(spark, "listens")
+    stores.stream_listen_requests(spark, _sheet(spark, d), _stream(spark, d, "listen_requests"), state)
+    return stores.read_listen_rejects(spark, state)
+
+
 def stream_additions(spark: SparkSession, d: str) -> DataFrame:
     return stores.stream_additions(
         spark,
@@ -408,9 +475,8 @@ def stream_additions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_upload_index(spark: SparkSession, d: str) -> DataFrame:
-    return stores.stream_upload_index(
-        spark,
-        read_table(spark, d, "image_index"),
-        _stream(spark, d, "upload_results"),
-        fresh_output_dir(spark, "image_index_stream"),
-    )
+    """The image index after all events; refused overrides are written beside it."""
+    index, state = read_table(spark, d, "image_index"), fresh_output_dir(spark, "image_index_stream")
+    current = stores.stream_upload_index(spark, index, _stream(spark, d, "upload_results"), state)
+    _saved(spark, stores.read_refused_overrides(spark, index, state), "refused_overrides")
+    return current

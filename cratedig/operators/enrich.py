@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL
 from cratedig.functions.numbers import partial_date
-from cratedig.functions.text import protect_title, sorted_tag_set, strip, wrap_image
+from cratedig.functions.text import protect_title, sorted_tag_set, wrap_image
 from cratedig.functions.links import with_link_key
 from cratedig.operators.metadata import artist_credit_columns, attach_records, store_records
 from cratedig.operators.parse import annotate
@@ -89,7 +89,7 @@ def enrichment_frame(
         release_date_column(
             master, release, F.col("year_value"), F.col("_m_date"), F.col("_r_date"), F.col("_r_only")
         ).alias("release_date"),
-        F.coalesce(picked, strip(F.col("album_artwork"))).alias("picked_artwork"),
+        F.coalesce(picked, F.col("album_artwork")).alias("picked_artwork"),
         picked.isNotNull().alias("from_metadata"),
         linked.alias("linked"),
     )
@@ -114,10 +114,10 @@ def year_conflicts(scanned: DataFrame, store: DataFrame, base: str = BASE_URL) -
     )
 
 
-def pick_artwork(scanned: DataFrame, store: DataFrame, base: str = BASE_URL) -> DataFrame:
+def pick_artwork(scanned_wrapped: DataFrame, store: DataFrame, base: str = BASE_URL) -> DataFrame:
     """Cover artwork of each valid linked album: the master's first image,
-    else the release's, else the sheet's own cell (stripped)."""
-    frame = enrichment_frame(scanned, store, base)
+    else the release's, else the sheet's own cell exactly as stored."""
+    frame = enrichment_frame(scanned_wrapped, store, base, wrapped=True)
     return frame.filter(
         F.col("valid") & F.col("link_kind").isin("master", "release")
     ).select(

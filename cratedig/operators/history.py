@@ -22,6 +22,18 @@ def listen_history(albums: DataFrame) -> DataFrame:
     )
 
 
+def reason_progress(albums: DataFrame) -> DataFrame:
+    """How far each list or award has been heard: its valid entries, those
+    listened to, dropped and still open, and the mean score of the first."""
+    status = listen_status(albums).select("score", "listened", "dropped", F.explode(F.array_distinct("reasons")).alias("reason"))
+    counts = {"listened": F.col("listened"), "dropped": F.col("dropped"), "open": ~F.col("listened") & ~F.col("dropped")}
+    return status.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        F.avg(F.when(F.col("listened"), F.col("score"))).alias("mean_score"),
+    )
+
+
 def monthly_listens(albums: DataFrame) -> DataFrame:
     """Albums listened and their mean score per calendar month."""
     return (

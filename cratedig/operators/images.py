@@ -63,7 +63,7 @@ def plan_uploads(rows: DataFrame, index: DataFrame) -> DataFrame:
     url = unwrap_image(strip(F.col("album_artwork")))
     path = url_path(url)
     last_segment = F.substring_index(path, "/", -1)
-    ext = F.regexp_extract(last_segment, r"\A.+\.([^.]*)\z", 1)
+    ext = F.regexp_extract(last_segment, r"\A.*\.([^.]*)\z", 1)
     types = F.create_map(*[F.lit(x) for kv in CONTENT_TYPES.items() for x in kv])
     candidates = (
         keyed.filter(strip(F.col("album_artwork")).startswith(IMAGE_FORMULA_START))
@@ -83,7 +83,7 @@ def plan_uploads(rows: DataFrame, index: DataFrame) -> DataFrame:
     return first.select("album_id", "f.row_id", "f.source_url", "f.object_key", "f.content_type")
 
 
-def _event_summary(events: DataFrame) -> DataFrame:
+def event_summary(events: DataFrame) -> DataFrame:
     """Per album_id: first upload time, last upload (time, key) and last
     override time.  Plain min/max aggregates, so they combine map-side and
     do not depend on arrival order."""
@@ -130,7 +130,7 @@ def apply_event_summary(index: DataFrame, summary: DataFrame) -> DataFrame:
 
 def upsert_image_index(index: DataFrame, events: DataFrame) -> DataFrame:
     """Apply finished uploads and manual overrides to the image index."""
-    return apply_event_summary(index, _event_summary(events))
+    return apply_event_summary(index, event_summary(events))
 
 
 def rejected_overrides(index: DataFrame, events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL
 from cratedig.functions import sqltext as _sql
-from cratedig.functions.links import record_url, with_link_key
+from cratedig.functions.links import record_url, spread_null, with_link_key
 from cratedig.functions.text import is_blank, normalize_list
 
 LINK_KINDS = ("master", "release")
@@ -55,7 +55,7 @@ def resolve_to_master(
     linked = links.filter(F.col("link_kind").isin(*LINK_KINDS))
     joined = linked.join(
         releases,
-        F.when(F.col("link_kind") == "release", F.col("link_id")) == F.col("_rid"),
+        spread_null(F.when(F.col("link_kind") == "release", F.col("link_id")), F.col("row_id")) == F.col("_rid"),
         "left",
     )
     resolved = F.col("_master").isNotNull()

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL, METADATA_MAX_AGE_DAYS
 from cratedig.functions import sqltext as _sql
-from cratedig.functions.links import record_url
+from cratedig.functions.links import record_url, spread_null
 from cratedig.functions.text import strip
 from cratedig.operators.links import LINK_KINDS
+from cratedig.sources.kept import KeptTable
 from cratedig.sources.metadata import classify_metadata, parse_payload
 
-STORE_COLUMNS = ("kind", "id", "url", "payload", "fetched_at")
+STORE_SCHEMA = "kind string, id bigint, url string, payload string, fetched_at timestamp_ntz"
 DEFAULT_AS_OF = _dt.datetime(2025, 7, 1)
 
 
@@ -27,13 +28,22 @@ def upsert_metadata(raw: DataFrame) -> DataFrame:
     fetched very many times costs no more than any other.  Invalid rows
     never reach the store.  Idempotent: store plus input gives the store.
     """
-    valid = classify_metadata(raw).filter(F.col("problem").isNull())
+    return newest_fetches(classify_metadata(raw).filter(F.col("problem").isNull()))
+
+
+def newest_fetches(valid: DataFrame) -> DataFrame:
+    """One row per (kind, id) of valid fetches or stored records: the newest."""
     newest = valid.groupBy("kind", "id").agg(
         F.max(F.struct("fetched_at", "payload", "url")).alias("w")
     )
     return newest.select("kind", "id", "w.url", "w.payload", "w.fetched_at")
 
 
+def metadata_store(spark: SparkSession, path: str) -> KeptTable:
+    """The metadata store as a table that is kept at ``path``."""
+    return KeptTable(spark, path, STORE_SCHEMA, ["kind", "id"], newest_fetches)
+
+
 def store_records(store: DataFrame) -> DataFrame:
     """Typed fields of every stored record (the store is already valid)."""
     return parse_payload(store)
@@ -135,14 +145,6 @@ RECORD_FIELDS = (
 )
 
 
-def _spread_null(key, row_id):
-    """Join key with nulls replaced by distinct negative numbers.
-
-    Ids are positive, so the replacements never match; they only keep rows
-    without a key from piling up in a single shuffle partition."""
-    return F.coalesce(key, -1 - F.pmod(F.xxhash64(row_id), F.lit(1 << 20)))
-
-
 def attach_records(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Rows with ``master`` and ``release`` record structs (null when absent).
 
@@ -160,13 +162,13 @@ def attach_records(rows: DataFrame, records: DataFrame) -> DataFrame:
     )
     master_key = F.when(F.col("link_kind") == "master", F.col("link_id"))
     with_master = rows.join(
-        masters, _spread_null(master_key, F.col("row_id")) == F.col("_mid"), "left"
+        masters, spread_null(master_key, F.col("row_id")) == F.col("_mid"), "left"
     )
     release_key = F.when(F.col("link_kind") == "master", F.col("master.main_release")).when(
         F.col("link_kind") == "release", F.col("link_id")
     )
     return with_master.join(
-        releases, _spread_null(release_key, F.col("row_id")) == F.col("_rid"), "left"
+        releases, spread_null(release_key, F.col("row_id")) == F.col("_rid"), "left"
     ).drop("_mid", "_rid")
 
 

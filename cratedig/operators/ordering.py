@@ -5,30 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block: blocks are numbered in one small window over their counts,
-# rows inside a block by a window bounded by this size.
-DEFAULT_BLOCK = 1 << 20
+from cratedig.config import checkpoint_root
 
 
-def dense_positions(df: DataFrame, order_col: str, out_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+def dense_positions(df: DataFrame, order_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row in ``order_col``
     order (values unique).
 
-    Rows are cut into blocks of consecutive key values; the per-block counts
-    (one row per block) get a running sum, and each row adds its position
-    inside its block.  No window ever holds more than one block.
+    Rows are dealt into ranges of about equal size, however the values are
+    spread.  The counts of the ranges (one row each) get a running sum, and each
+    row adds its position inside its range.  The ranges come from a sample, so
+    the dealt rows are checkpointed before they are counted.
     """
-    keyed = df.withColumn("_block", F.floor(F.col(order_col) / F.lit(block)))
-    counts = keyed.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_block",
-        (F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"),
-    )
-    inner = Window.partitionBy("_block").orderBy(order_col)
+    checkpoint_root(df.sparkSession)
+    dealt = df.repartitionByRange(order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    counts = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
     return (
-        keyed.withColumn("_pos", F.row_number().over(inner))
-        .join(offsets, "_block")
-        .withColumn(out_col, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos"))
-        .drop("_block", "_pos", "_before")
+        dealt.withColumn("_place", inside)
+        .join(counts.select("_range", F.coalesce(before, F.lit(0)).alias("_before")), "_range")
+        .withColumn(out_col, F.col("_before") + F.col("_place"))
+        .drop("_range", "_place", "_before")
     )

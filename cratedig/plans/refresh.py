@@ -9,7 +9,7 @@ check and the final merge do not run the joins again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,12 @@ from cratedig.operators.images import mirrored_artwork
 from cratedig.operators.links import LINK_KINDS, canonicalize_links, duplicate_links, resolve_to_master
 from cratedig.operators.metadata import plan_fetches, store_records
 from cratedig.operators.parse import fail_on_errors
+from cratedig.sources.tables import IMAGE_INDEX_SCHEMA
 from cratedig.sources.sheet import HEADER_ROW_ID, header_row, scan_sheet
 
 MAX_STABLE_ROUNDS = 5
 OUTPUT_COLUMNS = ("row_id", *SHEET_COLUMNS)
+REPORTED_FIELDS = tuple(c for c in REFRESH_FIELDS if c != "album_artwork")
 ENRICHED_NAMES = (
     "album",
     "artist",
@@ -51,11 +53,12 @@ ENRICHED_NAMES = (
 
 @dataclass
 class RefreshResult:
-    """Refreshed data rows plus the first duplicate link (at most one row)."""
+    """Refreshed data rows, the first row that repeats an earlier link, and all
+    such rows that the refresh reached."""
 
     rows: DataFrame
     first_duplicate: DataFrame
-    reports: dict = field(default_factory=dict)
+    duplicates: DataFrame
 
 
 def _resolved_cells(scanned: DataFrame, store: DataFrame, base: str) -> DataFrame:
@@ -98,13 +101,12 @@ def refresh(
 
     usable = usable_record(F.col("linked"))
     new_values = dict(zip(ENRICHED_NAMES, enriched_cells(frame)))
-    known_link = F.col("link_kind").isin(*LINK_KINDS)
     unlinked = F.col("link_kind") == "none"
     cells = {}
     for c in ENRICHED_NAMES:
         kept = F.col(c)
         if c == "discogs_url":
-            kept = F.when(known_link, F.col("canonical_url")).otherwise(F.col(c))
+            kept = F.col("canonical_url")
         elif c in ("genres", "styles"):
             kept = F.when(unlinked, normalize_list(F.col(c))).otherwise(F.col(c))
         cells[c] = F.when(usable, new_values[c]).otherwise(kept).alias(c)
@@ -124,19 +126,10 @@ def refresh(
     rows = done.select(*OUTPUT_COLUMNS)
     if on_duplicate == "stop":
         cutoff = dups.select(F.min("row_id")).scalar()
-        merged = rows.alias("n").join(
-            original.alias("o"), F.col("n.row_id") == F.col("o.row_id"), "inner"
-        )
-        rows = merged.select(
-            F.col("n.row_id").alias("row_id"),
-            *[
-                F.when(F.coalesce(F.col("n.row_id") > cutoff, F.lit(False)), F.col(f"o.{c}"))
-                .otherwise(F.col(f"n.{c}"))
-                .alias(c)
-                for c in SHEET_COLUMNS
-            ],
-        )
-    return RefreshResult(rows=rows, first_duplicate=first_duplicate)
+        after = F.coalesce(F.col("row_id") > cutoff, F.lit(False))
+        rows = rows.filter(~after).unionByName(original.filter(after).select(*OUTPUT_COLUMNS))
+        dups = first_duplicate
+    return RefreshResult(rows=rows, first_duplicate=first_duplicate, duplicates=dups)
 
 
 def refresh_sheet(sheet, store, index, resolve=False, on_duplicate="stop", prefix=MIRROR_PREFIX, base=BASE_URL):
@@ -144,6 +137,27 @@ def refresh_sheet(sheet, store, index, resolve=False, on_duplicate="stop", prefi
     return refresh(sheet, store, index, resolve, on_duplicate, prefix, base).rows
 
 
+def refresh_report(
+    sheet: DataFrame, store: DataFrame, resolve: bool = False, on_duplicate: str = "report", base: str = BASE_URL
+) -> DataFrame:
+    """(row_id, field, old, new) of every cell that a refresh changes, artwork,
+    score and listen date apart; and field ``duplicate`` with the repeated link
+    for each row whose refreshed link an earlier row has."""
+    index = sheet.sparkSession.createDataFrame([], IMAGE_INDEX_SCHEMA)
+    result = refresh(sheet, store, index, resolve, on_duplicate, base=base)
+    return report_changes(scan_sheet(sheet, unwrap=False), result)
+
+
+def report_changes(original: DataFrame, result: RefreshResult) -> DataFrame:
+    """The report of :func:`refresh_report` for a refresh of ``original``."""
+    old = original.select("row_id", *[F.col(c).alias(f"old_{c}") for c in REPORTED_FIELDS])
+    cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old_{c}").alias("old"), F.col(c).alias("new")) for c in REPORTED_FIELDS])
+    changed = F.filter(cells, lambda cell: ~cell["old"].eqNullSafe(cell["new"]))
+    changes = result.rows.join(old, "row_id").select("row_id", F.inline(changed))
+    repeats = result.duplicates.select("row_id", F.lit("duplicate").alias("field"), F.lit(None).cast("string").alias("old"), F.col("discogs_url").alias("new"))
+    return changes.unionByName(repeats)
+
+
 def _changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.select("row_id", *[F.col(c).alias(f"o_{c}") for c in SHEET_COLUMNS])
     differs = None
@@ -233,7 +247,7 @@ def write_back(
     refreshed rows take the nine refreshable cells, score and listen date
     always stay current.  Writes the new snapshot to ``out_path`` and returns
     (snapshot, cells written)."""
-    rows = scan_sheet(current)
+    rows = scan_sheet(current, unwrap=False)
     if rows.limit(1).count() == 0:
         raise ValueError("cannot write back into an empty sheet")
     refreshed = refresh(prior, store, index, prefix=prefix, base=base).rows

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratedig.config import BASE_URL
-from cratedig.operators.images import _event_summary, apply_event_summary
-from cratedig.operators.requests import _listen_matches, resolved_additions
+from cratedig.config import BASE_URL, checkpoint_root
+from cratedig.operators.images import apply_event_summary, event_summary
+from cratedig.operators.metadata import metadata_store
+from cratedig.operators.requests import listen_matches, refused_listens, resolved_additions
 from cratedig.functions.numbers import serial_to_date
 from cratedig.functions.text import strip
+from cratedig.sources.kept import KeptTable, read_written
 from cratedig.sources.metadata import classify_metadata
 
 
@@ -29,12 +31,7 @@ def write_partial(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All partials written so far (empty before the first batch)."""
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema + ", batch_id bigint")
-        raise
+    return read_written(spark, path, schema + ", batch_id bigint")
 
 
 def run_until_caught_up(
@@ -53,46 +50,37 @@ def run_until_caught_up(
 
 # --- metadata store -------------------------------------------------------
 
-_META_PARTIAL = "kind string, id bigint, fetched_at timestamp_ntz, payload string, url string"
 _REJECT_SCHEMA = "url string, fetched_at timestamp_ntz, problem string"
 
 
-def metadata_batch(store_dir: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: newest valid fetch per record, and the quarantined rows."""
+def _batch_name(spark: SparkSession, batch_id: int) -> DataFrame:
+    return spark.createDataFrame([(f"batch {batch_id}",)], "source string")
+
+
+def metadata_batch(store: KeptTable, store_dir: str) -> Callable[[DataFrame, int], None]:
+    """Per batch: merge the valid fetches into the store, and keep the others in quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = classify_metadata(batch)
-        newest = (
-            classified.filter(F.col("problem").isNull())
-            .groupBy("kind", "id")
-            .agg(F.max(F.struct("fetched_at", "payload", "url")).alias("w"))
-            .select("kind", "id", "w.fetched_at", "w.payload", "w.url")
-        )
-        write_partial(newest, f"{store_dir}/records", batch_id)
+        store.take_in(classified.filter(F.col("problem").isNull()), _batch_name(batch.sparkSession, batch_id))
         rejects = classified.filter(F.col("problem").isNotNull()).select("url", "fetched_at", "problem")
         write_partial(rejects, f"{store_dir}/quarantine", batch_id)
 
     return handle
 
 
-def read_metadata_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The store: newest valid fetch per (kind, id) over all partials."""
-    partials = read_partials(spark, f"{store_dir}/records", _META_PARTIAL)
-    return (
-        partials.groupBy("kind", "id")
-        .agg(F.max(F.struct("fetched_at", "payload", "url")).alias("w"))
-        .select("kind", "id", "w.url", "w.payload", "w.fetched_at")
-    )
-
-
 def read_metadata_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_partials(spark, f"{store_dir}/quarantine", _REJECT_SCHEMA).drop("batch_id")
 
 
 def stream_metadata_upsert(spark: SparkSession, fetches: DataFrame, store_dir: str) -> DataFrame:
-    """Fold a stream of fetch results into the metadata store at ``store_dir``."""
-    run_until_caught_up(fetches, metadata_batch(store_dir), f"{store_dir}/_checkpoint")
-    return read_metadata_store(spark, store_dir)
+    """Fold a stream of fetch results into the metadata store at ``store_dir``.
+
+    Reading the store costs the same after any number of batches."""
+    checkpoint_root(spark)
+    store = metadata_store(spark, f"{store_dir}/store")
+    run_until_caught_up(fetches, metadata_batch(store, store_dir), f"{store_dir}/_checkpoint")
+    return store.read()
 
 
 # --- listen requests ------------------------------------------------------
@@ -106,19 +94,14 @@ _LISTEN_REJECT = "seq bigint, problem string, album_name string, discogs_url str
 
 def listen_batch(scanned: DataFrame, state_dir: str, base: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        m = _listen_matches(scanned, batch, base)
+        m = listen_matches(scanned, batch, base)
         ok = m.filter(~F.col("bad_score") & F.col("row_id").isNotNull())
         partial = ok.groupBy("row_id").agg(
             F.max(F.struct("seq", "score")).alias("s"),
             F.max(F.when(F.col("listened_on").isNotNull(), F.struct("seq", "listened_on"))).alias("d"),
         )
         write_partial(partial, f"{state_dir}/marks", batch_id)
-        problem = F.when(F.col("bad_score"), F.lit("bad_score")).when(
-            F.col("row_id").isNull(), F.lit("no_match")
-        )
-        rejects = m.select("seq", problem.alias("problem"), "album_name", "discogs_url").filter(
-            F.col("problem").isNotNull()
-        )
+        rejects = refused_listens(m)
         write_partial(rejects, f"{state_dir}/rejected", batch_id)
 
     return handle
@@ -207,40 +190,43 @@ _UPLOAD_PARTIAL = (
 )
 
 
-def upload_batch(state_dir: str):
+def _merged_events(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("album_id").agg(
+        F.min("first_upload_at").alias("first_upload_at"),
+        F.max("last_upload").alias("last_upload"),
+        F.max("last_override_at").alias("last_override_at"),
+    )
+
+
+def upload_events(spark: SparkSession, state_dir: str) -> KeptTable:
+    """First and last events of every slug so far, kept at ``state_dir``."""
+    return KeptTable(spark, f"{state_dir}/events", _UPLOAD_PARTIAL, ["album_id"], _merged_events)
+
+
+def upload_batch(events: KeptTable, state_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partial(_event_summary(batch), f"{state_dir}/events", batch_id)
+        events.take_in(event_summary(batch), _batch_name(batch.sparkSession, batch_id))
         overrides = batch.filter(F.col("action") == "override").select("album_id", "done_at")
         write_partial(overrides, f"{state_dir}/overrides", batch_id)
 
     return handle
 
 
-def read_image_index(spark: SparkSession, index: DataFrame, state_dir: str) -> DataFrame:
-    """The index with every streamed event applied in done_at order."""
-    partials = read_partials(spark, f"{state_dir}/events", _UPLOAD_PARTIAL)
-    summary = partials.groupBy("album_id").agg(
-        F.min("first_upload_at").alias("first_upload_at"),
-        F.max("last_upload").alias("last_upload"),
-        F.max("last_override_at").alias("last_override_at"),
-    )
-    return apply_event_summary(index, summary)
-
-
 def stream_upload_index(
     spark: SparkSession, index: DataFrame, events: DataFrame, state_dir: str
 ) -> DataFrame:
-    """Keep the image index current as upload and override events arrive."""
-    run_until_caught_up(events, upload_batch(state_dir), f"{state_dir}/_checkpoint")
-    return read_image_index(spark, index, state_dir)
+    """Keep the image index current as upload and override events arrive; the
+    events seen so far take effect in the order in which they happened."""
+    checkpoint_root(spark)
+    seen = upload_events(spark, state_dir)
+    run_until_caught_up(events, upload_batch(seen, state_dir), f"{state_dir}/_checkpoint")
+    return apply_event_summary(index, seen.read())
 
 
 def read_refused_overrides(spark: SparkSession, index: DataFrame, state_dir: str) -> DataFrame:
     """Streamed overrides of slugs that were not indexed when they happened."""
     overrides = read_partials(spark, f"{state_dir}/overrides", "album_id string, done_at timestamp_ntz")
-    firsts = read_partials(spark, f"{state_dir}/events", _UPLOAD_PARTIAL).groupBy("album_id").agg(
-        F.min("first_upload_at").alias("first_upload_at")
-    )
+    firsts = upload_events(spark, state_dir).read().select("album_id", "first_upload_at")
     return (
         overrides.drop("batch_id")
         .join(index.select("album_id"), "album_id", "left_anti")
