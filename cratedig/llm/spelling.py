@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.config import checkpoint_root
-from cratedig.llm.arrays import bound_batches, row_slices, whole_groups
+from cratedig.llm.arrays import bound_batches, mix64, row_slices, whole_groups
 
 # A word is a run of the letters A-Z, a-z and U+00C0 to U+00FF; here as UTF-8 bytes.
 RUN = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
 SMALL = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Classes of frequent letters.  Words of one length with the same number of letters in each class form a block.
 CLASSES = ("e", "n", "at", "io", "hrs")
+# Fixed numbers below 2^35 for the length and for each class.  Their sum, each as often as it counts, names a block.
+_WEIGHTS = tuple(int(w) for w in mix64(np.arange(1, len(CLASSES) + 2, dtype=np.uint64)) >> np.uint64(29))
 # Words of a block that one task compares with at most so many others, about; more are dealt over several tasks.
 BLOCK_WORDS, OTHER_WORDS = 4000, 40_000
 # How many times as frequent as a variant its usual form is.
 USUAL = 10
+TILE = ["block", "part", "slot"]
 # Numbers in the largest array that a task builds.
 _CELLS = 2_000_000
 
@@ -47,46 +52,40 @@ def word_counts(docs: DataFrame, min_length: int, min_count: int) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
-def _class_counts() -> Column:
-    """Number of letters of each class; other letters count in none."""
-    length = F.length("word")
-    return F.array(*[length - F.length(F.translate("word", letters, "")) for letters in CLASSES])
+def _block() -> Column:
+    """The block of a word: its length and its letters of each class."""
+    length = F.length("word").cast("long")
+    counts = [length, *[length - F.length(F.translate("word", letters, "")) for letters in CLASSES]]
+    return reduce(add, [count * weight for count, weight in zip(counts, _WEIGHTS)])
 
 
-def _near_blocks() -> Column:
-    """(length, class counts) of the blocks that may hold words one edit away
-    and no shorter: the own block, those with one letter of another class
-    instead, and those with one letter more."""
-    steps = [(0, *[0] * len(CLASSES))]
-    kinds = range(len(CLASSES) + 1)  # the last: letters of no class
-    for gone in kinds:
-        for come in kinds:
-            if gone != come:
-                steps.append((0, *[(k == come) - (k == gone) for k in range(len(CLASSES))]))
-    steps += [(1, *[int(k == come) for k in range(len(CLASSES))]) for come in kinds]
-    moves = [F.struct((F.length("word") + s[0]).alias("length"), F.array(*[F.col("classes")[k] + s[k + 1] for k in range(len(CLASSES))]).alias("classes")) for s in steps]
-    return F.array(*moves)
+def _steps() -> list[int]:
+    """From a block to itself and to the blocks that may hold words one edit
+    away: one letter of another class instead, in one of both directions, or
+    one letter more."""
+    longer, *classes = _WEIGHTS
+    kinds = [*classes, 0]  # the last: letters of no class
+    return [0, *[come - gone for k, gone in enumerate(kinds) for come in kinds[k + 1 :]], *[longer + come for come in kinds]]
 
 
 def _tiles(words: DataFrame, block_words: int, other_words: int) -> DataFrame:
     """Bring words that may be near together in tiles.
 
-    A tile has some words of one block as hosts, and as guests words of the
-    blocks nearby.  Of two blocks, the words of the lesser one are guests.
-    Words of one block are hosts and guests alike (``kin``).
+    A tile has some words of one block as hosts, and as guests the words of
+    that block (``kin``) and of the blocks from which a step leads there.
     """
-    words = words.withColumn("classes", _class_counts()).withColumn("home", F.struct(F.length("word").alias("length"), "classes"))
-    visits = words.select("word", "n", "home", F.explode(_near_blocks()).alias("block")).filter("block >= home")
-    cuts = visits.groupBy("block").agg(F.count_if(F.col("block") == F.col("home")).alias("hosts"), F.count(F.lit(1)).alias("guests"))
+    words = words.withColumn("home", _block())
+    visits = words.select("word", "n", "home", F.explode(F.array(*[F.col("home") + step for step in _steps()])).alias("block"))
+    kin = F.col("block") == F.col("home")
+    cuts = visits.groupBy("block").agg(F.count_if(kin).alias("hosts"), F.count(F.lit(1)).alias("guests"))
     cuts = cuts.filter("hosts > 0 and guests > 1").select(
         "block", F.ceil(F.col("hosts") / block_words).cast("int").alias("parts"), F.ceil(F.col("guests") / other_words).cast("int").alias("slots")
-    )
+    ).hint("shuffle_hash")
     part, slot = (F.pmod(F.xxhash64("word", F.lit(salt)), cut).cast("int") for salt, cut in enumerate(("parts", "slots")))
-    kin = F.col("block") == F.col("home")
-    guests = visits.join(cuts, "block").select("word", "n", "block", F.lit(False).alias("host"), kin.alias("kin"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), slot.alias("slot"))
-    hosts = words.withColumnRenamed("home", "block").join(cuts, "block").select("word", "n", "block", F.lit(True).alias("host"), F.lit(True).alias("kin"), part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
-    tile = F.concat_ws(" ", F.col("block.length"), F.col("block.classes").cast("array<string>"), "part", "slot")
-    return guests.unionByName(hosts).select(tile.alias("tile"), "word", "n", "host", "kin")
+    every_part, every_slot = (F.explode(F.sequence(F.lit(0), F.col(cut) - 1)) for cut in ("parts", "slots"))
+    guests = visits.join(cuts, "block").select("block", every_part.alias("part"), slot.alias("slot"), "word", "n", F.lit(False).alias("host"), kin.alias("kin"))
+    hosts = words.withColumnRenamed("home", "block").join(cuts, "block").select("block", part.alias("part"), every_slot.alias("slot"), "word", "n", F.lit(True).alias("host"), F.lit(True).alias("kin"))
+    return guests.unionByName(hosts)
 
 
 def _one_edit(letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -110,7 +109,7 @@ def _near_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     distances at once.  One letter more makes a distance of 1, one letter
     replaced makes 2; only pairs within that are compared letter by letter.
     """
-    for table, groups in whole_groups(batches, ["tile"]):
+    for table, groups in whole_groups(batches, TILE):
         words, n = table.column("word").combine_chunks(), table.column("n").combine_chunks()
         host, kin = (table.column(c).to_numpy() for c in ("host", "kin"))
         letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
@@ -131,8 +130,7 @@ def _near_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 apart = as_host[some] @ as_guest[guests].T
                 i, j = np.divmod(np.flatnonzero(np.abs(apart, out=apart) < 1), len(guests))
                 pairs = np.stack([some[i], guests[j]])
-                # Guests are never longer than hosts.
-                pairs = pairs[:, lengths[pairs[0]] - lengths[pairs[1]] <= 1]
+                pairs = pairs[:, np.isin(lengths[pairs[0]] - lengths[pairs[1]], (0, 1))]
                 block = max(1, _CELLS // int(lengths[hosts].max()))
                 for m in range(0, pairs.shape[1], block):
                     part = pairs[:, m : m + block]
@@ -179,7 +177,7 @@ def spelling_variants(
     words = word_counts(docs, min_length, min_count).checkpoint()
     near = (
         _tiles(words, block_words, other_words)
-        .repartition("tile").sortWithinPartitions("tile")
+        .repartition(*TILE).sortWithinPartitions(*TILE)
         .mapInArrow(_near_words, "word string, n long, near string, near_n long")
         .groupBy("word", "n").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     )
