@@ -257,7 +257,7 @@ def _listen_matches(spark, d):
 def mark_listened(spark: SparkSession, d: str) -> DataFrame:
     """The marked rows; the updated sheet and the refused requests are written beside them."""
     matches = _listen_matches(spark, d)
-    _saved(spark, requests.apply_listens(read_table(spark, d, "sheet_rows"), requests.listen_winners(matches)), "sheet")
+    _saved(spark, requests.sheet_after_listens(read_table(spark, d, "sheet_rows"), matches), "sheet")
     _saved(spark, requests.refused_listens(matches), "refused_listens")
     return _saved(spark, requests.listen_marks(_sheet(spark, d), matches), "listens")
 
@@ -266,7 +266,7 @@ def sheet_after_listens(spark: SparkSession, d: str) -> DataFrame:
     """The whole sheet after the listen requests; the refused ones are written beside it."""
     matches = _listen_matches(spark, d)
     _saved(spark, requests.refused_listens(matches), "refused_listens")
-    return _saved(spark, requests.apply_listens(read_table(spark, d, "sheet_rows"), requests.listen_winners(matches)), "sheet")
+    return _saved(spark, requests.sheet_after_listens(read_table(spark, d, "sheet_rows"), matches), "sheet")
 
 
 def unmatched_listens(spark: SparkSession, d: str) -> DataFrame:

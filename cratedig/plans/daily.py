@@ -12,7 +12,7 @@ from cratedig.operators.images import rejected_overrides, upsert_image_index
 from cratedig.operators.links import canonicalize_links
 from cratedig.operators.metadata import plan_fetches
 from cratedig.operators.ordering import dense_positions
-from cratedig.operators.requests import apply_listens, listen_matches, listen_winners, one_per_seq, refused_listens, resolved_additions
+from cratedig.operators.requests import listen_matches, one_per_seq, refused_listens, resolved_additions, sheet_after_listens
 from cratedig.plans.refresh import OUTPUT_COLUMNS, refresh
 from cratedig.sources.kept import read_written
 from cratedig.sources.sheet import HEADER_ROW_ID, header_row, scan_sheet
@@ -104,7 +104,7 @@ def daily_run(
     listens = listens.withColumn("request", _names("listen", "seq")).join(applied, "request", "left_anti")
     matches = listen_matches(scan_sheet(longer), listens, base).checkpoint()
     save(refused_listens(matches), "refused_listens")
-    heard = apply_listens(longer, listen_winners(matches))
+    heard = sheet_after_listens(longer, matches)
 
     result = refresh(heard, store, new_index, on_duplicate="report", prefix=prefix, base=base)
     new_sheet = save(header_row(heard).unionByName(result.rows), "sheet")

@@ -13,7 +13,7 @@ from cratedig.operators.history import reason_progress
 from cratedig.operators.metadata import store_records, upsert_metadata
 from cratedig.operators.ordering import dense_positions
 from cratedig.operators.parse import parse_albums
-from cratedig.operators.requests import apply_listens, listen_matches, listen_winners, score_text
+from cratedig.operators.requests import listen_matches, score_text, sheet_after_listens
 from cratedig.operators.suggest import suggest_links
 from cratedig.plans import daily
 from cratedig.plans import refresh as plans
@@ -86,10 +86,10 @@ def test_sheet_after_listens(spark):
         (9, f"{BASE}/master/4", None, None, None, 11.0, day), (10, None, None, "B", 1990, 1.0, day), (11, None, "99", "B", None, 1.0, day),
     )
     matches = listen_matches(scan_sheet(sheet), asked)
-    after = apply_listens(sheet, listen_winners(matches))
+    after = sheet_after_listens(sheet, matches)
     found = {r.row_id: (r.score, r.listened_on) for r in after.collect()}
     assert found == {1: ("Score", ""), 2: ("7.5", "2020-01-01"), 3: ("5", "44000"), 4: ("9", "45293")}
-    again = apply_listens(after, listen_winners(listen_matches(scan_sheet(after), asked)))
+    again = sheet_after_listens(after, listen_matches(scan_sheet(after), asked))
     assert cells(again) == cells(after)
 
 
