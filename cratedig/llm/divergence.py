@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,11 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.config import checkpoint_root
-from cratedig.llm.arrays import bound_batches, ranges, row_slices, utf8_view, whole_groups
+from cratedig.config import checkpoint_root, fresh_output_dir
+from cratedig.llm.arrays import bound_batches, mix64, ranges, row_slices, span_hashes, utf8_view, whole_groups
 
 # Bytes of a term in UTF-8: ASCII letters, and all bytes of characters beyond ASCII.
-_IN_TERM = np.append(np.arange(256) >= 128, False)
+_IN_TERM = np.arange(256) >= 128
 _IN_TERM[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[ord("A") : ord("Z") + 1] += 32
@@ -23,6 +24,8 @@ _SMALL[ord("A") : ord("Z") + 1] += 32
 ALL_TERMS = 2**31 - 1
 # Distinct terms that one vectorizer holds, about; more are spread over several.
 MODEL_TERMS = 4_000_000
+# Hashes from which the number of terms is estimated, within a few percent.
+LEAST = 2048
 # Rates are counted in billionths.
 UNIT = 1_000_000_000
 # Rates (terms times sources) that one task compares at once.
@@ -32,26 +35,64 @@ TOP_TERMS = 200
 _BETWEEN = "\u0000"
 
 
+def _term_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the texts with A-Z in lower case, start and end of each term, and the row offsets into the terms."""
+    data, offsets = utf8_view(batch.column("text"))
+    data = _SMALL[data]
+    inside = np.append(_IN_TERM[data], False)
+    before = np.append(False, inside[:-1])
+    edge = np.zeros(len(inside), bool)
+    edge[offsets] = True
+    starts, ends = np.flatnonzero(inside & (~before | edge)), np.flatnonzero(before & (~inside | edge))
+    return data, starts, ends, np.searchsorted(starts, offsets)
+
+
+def _least_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in row_slices(batches, "text"):
+        data, starts, ends, limits = _term_spans(batch)
+        lang = np.array([crc32((lang or "").encode()) for lang in batch.column("lang").to_pylist()], np.uint64)
+        hashes = mix64(span_hashes(data, starts, ends) ^ np.repeat(lang, np.diff(limits))) >> np.uint64(1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes)[:LEAST].astype(np.int64))], ["hash"])
+
+
+def distinct_terms(docs: DataFrame) -> int:
+    """Number of different terms, each language's counted apart; estimated from the least hashes."""
+    least = docs.select("lang", "text").mapInArrow(_least_hashes, "hash long").distinct().orderBy("hash").limit(LEAST)
+    seen, last = least.agg(F.count("hash"), F.max("hash")).first()
+    return seen if seen < LEAST else int(LEAST / (last / 2**63))
+
+
 def _split_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The terms of each text, A-Z in lower case, each after its language: one
     vocabulary then holds that of every language."""
     for batch in row_slices(batches, "text"):
-        data, offsets = utf8_view(batch.column("text"))
-        data = _SMALL[data]
-        inside = _IN_TERM[np.append(data, 256).astype(np.int16)] if len(data) else np.zeros(1, bool)
-        before = np.append(False, inside[:-1])
-        edge = np.zeros(len(inside), bool)
-        edge[offsets] = True
-        starts, ends = np.flatnonzero(inside & (~before | edge)), np.flatnonzero(before & (~inside | edge))
+        data, starts, ends, limits = _term_spans(batch)
         lengths = ends - starts
         places = np.append(0, np.cumsum(lengths)).astype(np.int32)
         terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data[ranges(starts, lengths)]))
-        limits = np.searchsorted(starts, offsets)
         langs = batch.column("lang").take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(limits))))
         terms = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pc.binary_join_element_wise(langs, terms, _BETWEEN))
         yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), terms], ["lang", "source", "terms"])
 
 
+def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the sparse vectors of each language and source within a batch."""
+    for batch in batches:
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        places, times = batch.column("places"), batch.column("times")
+        keys = np.repeat(group, pc.list_value_length(places).to_numpy()) << 31 | places.flatten().to_numpy()
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        sums = np.add.reduceat(times.flatten().to_numpy()[order], first) if len(keys) else np.zeros(0)
+        at_lang, at_source = np.divmod(keys[first] >> 31, max(len(source.dictionary), 1))
+        yield pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array(at_lang)), source.dictionary.take(pa.array(at_source)), pa.array((keys[first] & (2**31 - 1)).astype(np.int32)), pa.array(sums.astype(np.int64))],
+            ["lang", "source", "place", "count"],
+        )
+
+
 def _part(terms: Column, part: int, parts: int) -> Column:
     return terms if parts == 1 else F.filter(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(parts)) == part)
 
@@ -73,17 +114,21 @@ def term_counts(docs: DataFrame, min_docs: int = 3, model_terms: int = MODEL_TER
     as keep each near ``model_terms`` terms.
     """
     words = docs.select("lang", "source", "text").mapInArrow(_split_terms, "lang string, source string, terms array<string>")
-    distinct = words.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    parts = -(-distinct // model_terms) or 1
+    parts = -(-distinct_terms(docs) // model_terms) or 1
     counted = None
     for part in range(parts):
         some = words.withColumn("terms", _part(F.col("terms"), part, parts))
         model = _fit(some, min_docs)
         vector = F.unwrap_udt(F.col("vector"))
-        entries = model.transform(some).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("times"))).alias("e"))
-        sums = entries.groupBy("lang", "source", F.col("e.place").alias("place")).agg(F.sum(F.col("e.times").cast("long")).alias("count"))
-        vocabulary = pa.array(model.vocabulary)
-        named = docs.sparkSession.createDataFrame(pa.table({"place": pa.array(np.arange(len(vocabulary), dtype=np.int32)), "term": vocabulary}))
+        sums = (
+            model.transform(some).select("lang", "source", vector["indices"].alias("places"), vector["values"].alias("times"))
+            .mapInArrow(_add_vectors, "lang string, source string, place int, count long")
+            .groupBy("lang", "source", "place").agg(F.sum("count").alias("count"))
+        )
+        # The vocabulary goes from the saved model to the join, not through Python on the driver.
+        saved = f"{fresh_output_dir(docs.sparkSession, 'vocabulary')}/{part}"
+        model.save(saved)
+        named = docs.sparkSession.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("place", "term"))
         named = named.filter("term != ''").select("place", F.substring_index("term", _BETWEEN, -1).alias("term"))
         found = sums.join(named, "place").select("lang", "source", "term", "count")
         counted = found if counted is None else counted.unionByName(found)
@@ -92,7 +137,8 @@ def term_counts(docs: DataFrame, min_docs: int = 3, model_terms: int = MODEL_TER
 
 def _rate(count: Column, total: Column, terms: Column) -> Column:
     """A term's share of all occurrences, each term counted once more than it occurs: billionths, rounded down, plus one."""
-    return F.call_function("div", (count.cast("decimal(20,0)") + 1) * F.lit(UNIT).cast("decimal(10,0)"), (total + terms).cast("decimal(20,0)")) + 1
+    exact = F.call_function("div", (count.cast("decimal(20,0)") + 1) * F.lit(UNIT).cast("decimal(10,0)"), (total + terms).cast("decimal(20,0)"))
+    return F.when(count < UNIT, F.call_function("div", (count.cast("long") + 1) * F.lit(UNIT), total + terms)).otherwise(exact) + 1
 
 
 def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +191,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = TOP_T
     sizes = groups.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) * F.first("terms") / BLOCK_RATES).cast("int").alias("blocks"))
     groups = groups.join(sizes.withColumn("blocks", F.greatest("blocks", F.lit(1))), "lang").checkpoint()
 
-    rated = counts.join(groups, ["lang", "source"]).withColumn("rate", _rate(F.col("count"), F.col("total"), F.col("terms")))
+    rated = counts.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", "blocks", "terms", "lang_total", _rate(F.col("count"), F.col("total"), F.col("terms")).alias("rate")
+    ).checkpoint()
     lacking = F.when(F.col("terms") > 0, _rate(F.lit(0), F.col("total"), F.col("terms"))).otherwise(1)
     bases = groups.select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", F.lit(None).cast("string").alias("term"), lacking.alias("rate"))
     pairs = (
@@ -158,7 +206,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = TOP_T
     usual = _rate(F.col("lang_count"), F.col("lang_total"), F.col("terms"))
     gap = F.col("rate") - F.col("usual")
     terms = (
-        rated.join(in_lang, ["lang", "term"]).withColumn("usual", usual).filter(gap > 0)
+        rated.join(in_lang, ["lang", "term"]).select("*", F.inline(F.array(F.struct(usual.alias("usual"))))).filter(gap > 0)
         .select("lang", "source", F.col("term").alias("item"), F.call_function("div", gap * gap, F.col("usual")).alias("value"))
     )
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
