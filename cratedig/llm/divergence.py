@@ -24,12 +24,14 @@ _SMALL[ord("A") : ord("Z") + 1] += 32
 ALL_TERMS = 2**31 - 1
 # Distinct terms that one vectorizer holds, about; more are spread over several.
 MODEL_TERMS = 4_000_000
-# Hashes from which the number of terms is estimated, within a few percent.
-LEAST = 2048
+# One in so many terms is counted to estimate the number of all.
+SHARES = np.uint64(64)
 # Rates are counted in billionths.
 UNIT = 1_000_000_000
 # Rates (terms times sources) that one task compares at once.
 BLOCK_RATES = 1_000_000
+# Entries of sparse vectors that one task adds up at once.
+BLOCK_ENTRIES = 3_000_000
 # Terms listed for each source.
 TOP_TERMS = 200
 _BETWEEN = "\u0000"
@@ -47,19 +49,19 @@ def _term_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return data, starts, ends, np.searchsorted(starts, offsets)
 
 
-def _least_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _some_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the terms whose hash falls into one of ``SHARES`` equal shares."""
     for batch in row_slices(batches, "text"):
         data, starts, ends, limits = _term_spans(batch)
         lang = np.array([crc32((lang or "").encode()) for lang in batch.column("lang").to_pylist()], np.uint64)
-        hashes = mix64(span_hashes(data, starts, ends) ^ np.repeat(lang, np.diff(limits))) >> np.uint64(1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes)[:LEAST].astype(np.int64))], ["hash"])
+        hashes = mix64(span_hashes(data, starts, ends) ^ np.repeat(lang, np.diff(limits)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes[hashes % SHARES == 0]).astype(np.int64))], ["hash"])
 
 
 def distinct_terms(docs: DataFrame) -> int:
-    """Number of different terms, each language's counted apart; estimated from the least hashes."""
-    least = docs.select("lang", "text").mapInArrow(_least_hashes, "hash long").distinct().orderBy("hash").limit(LEAST)
-    seen, last = least.agg(F.count("hash"), F.max("hash")).first()
-    return seen if seen < LEAST else int(LEAST / (last / 2**63))
+    """Number of different terms, each language's counted apart; estimated from one share of them."""
+    found = docs.select("lang", "text").mapInArrow(_some_hashes, "hash long").agg(F.count_distinct("hash")).first()[0]
+    return found * int(SHARES)
 
 
 def _split_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +77,22 @@ def _split_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), terms], ["lang", "source", "terms"])
 
 
-def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the sparse vectors of each language and source within a batch."""
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they hold ``BLOCK_ENTRIES`` entries."""
+    held, entries = [], 0
     for batch in batches:
+        held.append(batch)
+        entries += len(batch.column("places").flatten())
+        if entries >= BLOCK_ENTRIES:
+            yield pa.concat_batches(held)
+            held, entries = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the sparse vectors of each language and source within some batches."""
+    for batch in _joined(batches):
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
         places, times = batch.column("places"), batch.column("times")
