@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cratedig.llm import byte_pairs, chat, decontamination, near_duplicates, page_text, quality, repeated_spans, token_files, toxicity, url_rules
 
@@ -182,8 +183,38 @@ def test_what_repeats_on_a_host_is_not_main_text(spark):
     assert found == {i: f"story {i} more {i}" for i in range(4)} | whole
 
 
+def test_wrappers_find_the_article_among_plain_boxes(spark):
+    rng = random.Random(5)
+
+    def said(n):
+        return " ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(n))
+
+    rows, expected = [], {}
+    for i in range(60):
+        # Made-up pages whose menu, advert and footer differ from page to page, and that name nothing.
+        title, parts = said(5), [said(rng.randint(5, 40)) for _ in range(rng.randint(1, 6))]
+        menu = "".join(f"<li><a>{said(1)}</a>" for _ in range(rng.randint(2, 6)))
+        advert = f"<div>{said(6)}</div>" * (i % 3 > 0)
+        inside = "".join(f"<p>{x}</p>" if k % 4 else f"<p>{x}<ul><li>{said(0)}</ul>" for k, x in enumerate(parts))
+        rows.append((i, f"http://a/{i}", f"<div><ul>{menu}</ul></div>{advert}<div><h1>{title}</h1>{inside}</div><div>{said(8)}</div>"))
+        expected[i] = " ".join([title, *parts])
+    deep = "<div>" * 3000 + "inside"
+    rows += [(100, "http://deep/", deep), (101, "http://long/", "<p>word" * 50_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit("clash")).withColumn("wrapper", F.lit(1))
+    found = {r.page_id: r.text for r in page_text.main_texts(pages.repartition(5)).collect()}
+    assert found == expected | {100: "inside", 101: " ".join(["word"] * 50_000)}
+
+
+def test_an_exception_phrase_counts_across_punctuation(spark):
+    model = toxicity.ToxicityModel({" bad ": 3.0}, frozenset([" bad apple "]), (-2.0, 3.0, 1.0))
+    cases = spark.createDataFrame([(1, "a bad apple"), (2, "a bad,\n apple"), (3, "a bad pear")], "n int, text string")
+    found = {r.n: r.score for r in cases.select("n", toxicity.toxicity("text", model).alias("score")).collect()}
+    assert found[1] == found[2] < 0.5 < found[3]
+
+
 def test_empty_tables_stay_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
     assert quality.quality_decisions(empty).count() == 0
+    assert page_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
