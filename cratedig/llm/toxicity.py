@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled texts to learn from at most, and entries of the lexicon at most.
+# Labelled texts to learn from at most; they also bound the lexicon.
 TRAINING_ROWS = 20_000
-LEXICON_SIZE = 20_000
 STEMS = (4, 5, 6)
 MIN_TEXTS = 3
 MIN_LOG_ODDS = 2.0
@@ -25,7 +24,7 @@ SEPARATORS = "".join(map(chr, (*range(1, 48), *range(58, 65), *range(91, 97), *r
 def folded(text: Column) -> Column:
     """Lower-case words between single marks of separation, with look-alike letters and digits replaced."""
     plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), LOOKALIKES[0] + SEPARATORS, LOOKALIKES[1] + " " * len(SEPARATORS))
-    return F.concat(F.lit(" "), plain, F.lit("  "))
+    return F.concat(F.lit(" "), F.regexp_replace(plain, "  +", " "), F.lit(" "))
 
 
 def _log_odds(toxic: Column, other: Column, n_toxic: int, n_other: int) -> Column:
@@ -134,7 +133,6 @@ def learn(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
         .filter(F.col("t") >= MIN_TEXTS)
         .withColumn("weight", _log_odds(F.col("t"), F.col("n"), n_toxic, n_other))
         .filter(F.col("weight") - 2 * F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("n") + 0.5)) > MIN_LOG_ODDS)
-        .orderBy(F.desc("weight"), "term").limit(LEXICON_SIZE)
     )
     lexicon: dict[str, float] = {}
     for term, weight in sorted(((r.term, r.weight) for r in counts.collect()), key=lambda x: (len(x[0]), x[0])):
@@ -146,7 +144,7 @@ def learn(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
         .groupBy("phrase").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("n"))
         .filter(F.col("n") >= MIN_TEXTS)
         .withColumn("weight", _log_odds(F.col("t"), F.col("n"), n_toxic, n_other))
-        .filter("weight < 0").orderBy("weight", "phrase").limit(LEXICON_SIZE)
+        .filter("weight < 0")
     )
     exceptions = frozenset(row.phrase for row in phrases.collect())
 
