@@ -24,6 +24,8 @@ MIN_COSINE = 0.5
 # Share of an item's words found in order: enough alone, or enough together with its answer.
 VERBATIM, PARAPHRASE = 0.8, 0.6
 ITEMS_AT_ONCE = 5000
+# Values of a matrix that are added up in one row.
+BLOCK_VALUES = 1 << 16
 # Marks of which words stand around which passage that are held at once.
 MARKS = 8_000_000
 # Text that is projected into the latent space at once: each telling word takes a row of the basis.
@@ -290,19 +292,27 @@ def _sketch(index: BenchmarkIndex, probe: np.ndarray):
                 head = np.flatnonzero(np.append(True, np.diff(parts.terms[order]) > 0))
                 total[parts.terms[order][head]] += _group_sums(parts.spread(projected), by_word[order], np.append(head, len(order)))
         total *= index.weights[:, None]
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+        yield from _blocks({n: total.ravel()[n * BLOCK_VALUES :][:BLOCK_VALUES] for n in range(math.ceil(total.size / BLOCK_VALUES))})
 
     return sketch
 
 
-def _add_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
+def _blocks(values: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for number, part in values.items():
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part.tobytes()], pa.binary())], ["block", "part"])
+
+
+def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each numbered block of a matrix."""
+    total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part in batch.column(0):
+        for number, part in zip(batch.column(0).to_pylist(), batch.column(1)):
             values = np.frombuffer(part.as_buffer(), np.float64)
-            total = values.copy() if total is None else total + values
-    if total is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+            if number in total:
+                total[number] += values
+            else:
+                total[number] = values.copy()
+    yield from _blocks(total)
 
 
 def build_index(docs: DataFrame, items: list[tuple]) -> BenchmarkIndex | None:
@@ -329,12 +339,15 @@ def build_index(docs: DataFrame, items: list[tuple]) -> BenchmarkIndex | None:
     width = min(DIMENSIONS + OVERSAMPLING, len(vocabulary))
     probe = np.linalg.qr(np.random.default_rng(5).standard_normal((len(vocabulary), width)))[0].astype(np.float32)
     index = BenchmarkIndex([i for i, _ in items], words, bounds, answers, vocabulary, weights, probe)
-    partial = texts.mapInArrow(_sketch(index, probe), "part binary")
-    merged = partial.repartition(max(1, math.isqrt(partial.rdd.getNumPartitions()))).mapInArrow(_add_parts, "part binary")
-    image = sum(np.frombuffer(row.part, np.float64).reshape(probe.shape) for row in merged.collect())
+    kind = "block long, part binary"
+    partial = texts.mapInArrow(_sketch(index, probe), kind)
+    # Added up in two steps, so that no task reads the parts of all others and one matrix arrives here.
+    merged = partial.repartition(max(1, math.isqrt(partial.rdd.getNumPartitions()))).mapInArrow(_add_blocks, kind)
+    image = np.zeros(probe.shape)
+    for row in merged.repartition("block").mapInArrow(_add_blocks, kind).collect():
+        image.ravel()[row.block * BLOCK_VALUES :][:BLOCK_VALUES] = np.frombuffer(row.part, np.float64)
     terms = index.table.find(words)
     projected = np.repeat(_vectors(bounds, terms, weights, probe), np.diff(bounds), axis=0)
-    image = image.astype(np.float64)
     np.add.at(image, terms, weights[terms, None] * projected)  # the items count as passages too
     # Nystrom form of the randomised decomposition of the symmetric matrix A'A.
     core = probe.T @ image
