@@ -228,12 +228,13 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("text_key"),
                 pa.array(np.diff(offsets), pa.int64()),
                 pa.array(np.diff(removed), pa.int64()),
                 pa.array(np.diff(runs), pa.int64()),
                 pa.array([rest[a:b] for a, b in zip(kept.tolist(), kept[1:].tolist())], pa.binary()),
             ],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            ["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
 
@@ -243,7 +244,7 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
 
     ``docs`` needs doc_id (integer) and text.  Strings are judged on the texts
     as given, so a string stays where it stands first, and repeats inside one
-    document stay.  Returns doc_id, n_bytes, n_removed, n_spans (maximal
+    document stay.  Returns doc_id, text_key (xxhash64 of the text), n_bytes, n_removed, n_spans (maximal
     removed runs) and kept (the remaining bytes; cuts may fall inside a character).
 
     Copies of a whole text are found by key.  Other texts are compared around
@@ -301,7 +302,7 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     )
     none = F.array().cast("array<struct<start: long, length: long>>")
     return (
-        texts.join(spans, row, "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
-        .unionByName(nameless.select("doc_id", "text", none.alias("spans")))
-        .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        texts.join(spans, row, "left").select("doc_id", "text_key", "text", F.coalesce("spans", none).alias("spans"))
+        .unionByName(nameless.select("doc_id", "text_key", "text", none.alias("spans")))
+        .mapInArrow(_cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept binary")
     )

@@ -41,21 +41,24 @@ def distinct_documents(docs: DataFrame, words: int = 5, similarity: float = 0.8)
 def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """Texts without the spans of earlier documents; documents left empty by that go.
 
-    Characters that a cut splits are dropped whole.  Of rows that repeat a
-    doc_id one goes on; rows without doc_id go on as they are.
+    Characters that a cut splits are dropped whole.  Rows that repeat a doc_id
+    keep their own texts; rows without doc_id go on as they are.
     """
     named = docs.filter("doc_id is not null")
     broken = F.make_valid_utf8(F.col("kept").cast("string"))
     cut = (
         remove_repeated_spans(named).filter("n_removed < n_bytes or n_bytes = 0")
-        .select("doc_id", F.when(F.col("n_removed") > 0, F.replace(broken, F.lit("�"), F.lit(""))).otherwise(F.col("kept").cast("string")).alias("text"))
-        .dropDuplicates(["doc_id"])
+        .select("doc_id", "text_key", F.when(F.col("n_removed") > 0, F.replace(broken, F.lit("�"), F.lit(""))).otherwise(F.col("kept").cast("string")).alias("text"))
+        .dropDuplicates(["doc_id", "text_key"])
     )
-    rest = named.drop("text").dropDuplicates(["doc_id"])
-    joined = rest.join(cut, "doc_id")
+    key = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    rest = named.select("doc_id", key.alias("text_key"), F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    joined = rest.join(cut, ["doc_id", "text_key"])
+    fresh = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+        fresh["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    columns = [fresh.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
+    return joined.select(columns).unionByName(docs.filter("doc_id is null"))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cratedig.llm import byte_pairs, chat, decontamination, near_duplicates, page_text, quality, repeated_spans, token_files, toxicity, url_rules
+from cratedig.llm import byte_pairs, chat, decontamination, near_duplicates, page_text, quality, repeated_spans, stages, token_files, toxicity, url_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -212,6 +212,42 @@ def test_an_exception_phrase_counts_across_punctuation(spark):
     assert found[1] == found[2] < 0.5 < found[3]
 
 
+def test_stages_keep_clean_documents_with_all_columns(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abdeilnorst", k=6)) for _ in range(900)]
+
+    def said(n):
+        return " ".join(rng.choices(words, k=n))
+
+    # Made-up documents: clean ones, a near copy, a shared passage, a benchmark item, junk, and a repeated doc_id.
+    shared, item, clean = said(60), said(25), [said(80) for _ in range(40)]
+    rows = [(i, text) for i, text in enumerate(clean)]
+    rows += [(100, clean[3] + " more"), (101, f"{said(50)} {shared}"), (102, f"{said(50)} {shared}"), (103, f"{said(40)} {item} {said(40)}"), (104, "a# " * 9)]
+    rows += [(39, said(70)), (None, said(70))]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, text_key string, kept string, hits string, row string"
+    docs = spark.createDataFrame([(i, t, "en", f"of {i} {t[:9]}", len(t), "a", "b", "c", "d") for i, t in rows], columns)
+
+    def after(stage):
+        assert stage.columns == docs.columns
+        found = stage.collect()
+        assert all(r.n_chars == len(r.text) and (r.text_key, r.kept, r.hits, r.row) == ("a", "b", "c", "d") for r in found)
+        return {(r.doc_id, r.source): r.text for r in found}
+
+    whole = {(i, f"of {i} {t[:9]}"): t for i, t in rows}
+
+    def without(*gone):
+        return {key: t for key, t in whole.items() if key[0] not in gone}
+
+    assert after(stages.good_documents(docs)) == without(104)
+    assert after(stages.distinct_documents(docs)) == without(100)
+    benchmark = spark.createDataFrame([(1, item), (2, None)], "item_id long, text string")
+    assert after(stages.clean_documents(docs, benchmark)) == without(103)
+    cut = after(stages.without_repeated_spans(docs))
+    changed = {key[0] for key in whole if cut.get(key) != whole[key]}
+    assert changed == {100, 102} and len([key for key in cut if key[0] == 39]) == 2
+    assert [shared in t for (i, _), t in cut.items() if i in (101, 102)] in ([True, False], [False, True])
+
+
 def test_empty_tables_stay_empty(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert near_duplicates.near_duplicates(empty).count() == 0
