@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ SPAN = 50
 ANCHOR = 20
 # Strings (of about 70 bytes) whose suffixes are sorted together.
 BLOCK_STRINGS = 8_000
+# Strings of one anchor that are sorted together at most; those of a more
+# crowded one are compared piece by piece.
+CROWDED = 30_000
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -102,20 +106,35 @@ def _runs_at_shared_anchors(span: int):
     return runs
 
 
-def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches listed for a text."""
-    for batch in row_slices(batches, "text"):
-        data, offsets = utf8_view(batch.column("text"))
-        stretches = batch.column("stretches")
-        row = np.repeat(np.arange(len(stretches)), np.diff(stretches.offsets.to_numpy()))
-        flat, rows, raw = stretches.flatten(), pa.array(row), data.tobytes()
-        starts = flat.field("start").to_numpy() + offsets[row]
-        ends = starts + flat.field("length").to_numpy()
-        texts = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [flat.field("anchor"), texts, batch.column("doc_id").take(rows), batch.column("text_key").take(rows), flat.field("start")],
-            ["anchor", "string", "doc_id", "text_key", "start"],
-        )
+def _strings(span: int):
+    """The bytes of the stretches listed for a text; at crowded anchors a hash
+    of every ``span`` bytes in them instead."""
+
+    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, "text"):
+            data, offsets = utf8_view(batch.column("text"))
+            stretches = batch.column("stretches")
+            row = np.repeat(np.arange(len(stretches)), np.diff(stretches.offsets.to_numpy()))
+            flat, raw = stretches.flatten(), data.tobytes()
+            starts, lengths, anchors = (flat.field(name).to_numpy() for name in ("start", "length", "anchor"))
+            starts = starts + offsets[row]
+            crowded = flat.field("crowded").to_numpy(zero_copy_only=False)
+            whole, pieces = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+            windows = ranges(starts[pieces], lengths[pieces] - span + 1)
+            pieces = np.repeat(pieces, lengths[pieces] - span + 1)
+            texts = [raw[a:b] for a, b in zip(starts[whole].tolist(), (starts + lengths)[whole].tolist())]
+            hashes = span_hashes(data, windows, windows + span).view(np.int64) if len(windows) else windows
+            for held, at, string, piece in (
+                (whole, starts[whole], pa.array(texts, pa.binary()), pa.nulls(len(whole), pa.int64())),
+                (pieces, windows, pa.nulls(len(pieces), pa.binary()), pa.array(hashes, pa.int64())),
+            ):
+                rows = pa.array(row[held])
+                columns = [pa.array(anchors[held]), string, piece, batch.column("doc_id").take(rows), batch.column("text_key").take(rows)]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(at - offsets[row[held]], pa.int64())], ["anchor", "string", "piece", "doc_id", "text_key", "start"]
+                )
+
+    return strings
 
 
 def bounded_suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -173,11 +192,37 @@ def common_prefix_classes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray,
     return order, np.flatnonzero(known[:-1])
 
 
+def _later_pieces(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """The pieces, sorted by anchor, hash and doc_id, that are not of the first document with them."""
+    last = None
+    for batch in batches:
+        anchor, piece, document = (batch.column(name).to_numpy() for name in ("anchor", "piece", "doc_id"))
+        if not len(anchor):
+            continue
+        head = np.append(True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1]))
+        least = document[np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
+        if last is not None and last[:2] == (anchor[0], piece[0]):
+            least[: np.append(np.flatnonzero(head)[1:], len(head))[0]] = last[2]
+        last = anchor[-1], piece[-1], least[-1]
+        later = batch.filter(pa.array(document > least)).select(["doc_id", "text_key", "start"])
+        yield later.append_column("length", pa.array(np.full(later.num_rows, span, np.int64)))
+
+
 def _earlier_spans(span: int):
     """The parts of each string that occur in a smaller document."""
 
     def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["anchor"], min_rows=BLOCK_STRINGS):
+        batches, pieces = iter(batches), []
+
+        def strings() -> Iterator[pa.RecordBatch]:
+            for batch in batches:  # all strings come before the first piece
+                count = batch.column("piece").null_count
+                yield batch.slice(0, count)
+                if count < batch.num_rows:
+                    pieces.append(batch.slice(count))
+                    return
+
+        for table, _ in whole_groups(strings(), ["anchor"], min_rows=BLOCK_STRINGS):
             raw = table.column("string").to_pylist()
             lengths = np.fromiter(map(len, raw), np.int64, len(raw))
             # The byte between strings is never part of UTF-8.
@@ -203,6 +248,7 @@ def _earlier_spans(span: int):
                 ],
                 ["doc_id", "text_key", "start", "length"],
             )
+        yield from _later_pieces(chain(pieces, batches), span)
 
     return spans
 
@@ -249,7 +295,8 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
 
     Copies of a whole text are found by key.  Other texts are compared around
     anchors that they share: equal stretches by key, and where the stretches
-    at one anchor differ, the first of each kind by their sorted suffixes.
+    at one anchor differ, the first of each kind by their sorted suffixes.  An
+    anchor with more than ``CROWDED`` of these has its strings compared by hash.
 
     A null text counts as empty.  Rows without doc_id are returned whole and
     make nothing a repeat.  Rows that repeat a doc_id don't repeat each other.
@@ -283,17 +330,20 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
         .mapInArrow(_runs_at_shared_anchors(span), "anchor long, string_key long, doc_id long, text_key long, start long, length long")
         .repartition("anchor")
         .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("anchor", "string_key")))
-        .withColumn("several", F.min("string_key").over(everyone) != F.max("string_key").over(everyone))
+        .withColumns({
+            "several": F.min("string_key").over(everyone) != F.max("string_key").over(everyone),
+            "crowded": F.count(F.when(F.col("doc_id") == F.col("first_id"), 1)).over(everyone) > CROWDED,
+        })
     )
     equal = runs.filter("doc_id > first_id").select(*row, "start", "length")
     unequal = (
         runs.filter("doc_id = first_id and several")
-        .groupBy(*row).agg(F.collect_list(F.struct("anchor", "start", "length")).alias("stretches"))
+        .groupBy(*row).agg(F.collect_list(F.struct("anchor", "start", "length", "crowded")).alias("stretches"))
     )
     partly = (
         texts.join(unequal, row).select(*row, "text", "stretches")
-        .mapInArrow(_strings, "anchor long, string binary, doc_id long, text_key long, start long")
-        .repartition("anchor").sortWithinPartitions("anchor")
+        .mapInArrow(_strings(span), "anchor long, string binary, piece long, doc_id long, text_key long, start long")
+        .repartition("anchor").sortWithinPartitions(F.col("piece").isNotNull(), "anchor", "piece", "doc_id")
         .mapInArrow(_earlier_spans(span), "doc_id long, text_key long, start long, length long")
     )
     spans = (

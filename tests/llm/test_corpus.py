@@ -50,7 +50,9 @@ def test_near_duplicates_match_all_pairs(docs):
     assert [r.kept for r in found if r.doc_id is None] == [True]
 
 
-def test_repeated_spans_match_a_plain_search(docs):
+@pytest.mark.parametrize("crowded", [0, 3, repeated_spans.CROWDED])
+def test_repeated_spans_match_a_plain_search(docs, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_spans, "CROWDED", crowded)
     seen, expected = {}, {}
     for i, text in sorted((i, (t or "").encode()) for i, t in texts() if i is not None):
         gone = bytearray(len(text))
