@@ -15,8 +15,8 @@ from cratedig.config import fresh_output_dir
 from cratedig.operators import browse, diff, enrich, exports, graph, history, images, links
 from cratedig.operators import merge
 from cratedig.operators import metadata as meta
-from cratedig.operators import parse, predict, requests, suggest
-from cratedig.plans import affected, daily
+from cratedig.operators import parse, predict, requests, similar, suggest
+from cratedig.plans import adopt, affected, daily
 from cratedig.plans import refresh as plans
 from cratedig.sources import metadata as meta_source
 from cratedig.sources.files import read_json_dump as read_dump
@@ -53,8 +53,8 @@ def _saved(spark, rows, name):
     return spark.read.parquet(path)
 
 
-def _albums(spark, d):
-    return parse.parse_albums(_sheet(spark, d))
+def _entries(spark, d):
+    return parse.parse_entries(_sheet(spark, d))
 
 
 # --- scans and validation -------------------------------------------------
@@ -63,8 +63,8 @@ def scan_sheet(spark: SparkSession, d: str) -> DataFrame:
     return _sheet(spark, d)
 
 
-def parse_albums(spark: SparkSession, d: str) -> DataFrame:
-    return _albums(spark, d)
+def parse_entries(spark: SparkSession, d: str) -> DataFrame:
+    return _entries(spark, d)
 
 
 def parse_issues(spark: SparkSession, d: str) -> DataFrame:
@@ -76,7 +76,7 @@ def issue_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listen_status(spark: SparkSession, d: str) -> DataFrame:
-    return parse.listen_status(_albums(spark, d)).select("row_id", "dropped", "listened", "dt")
+    return parse.listen_status(_entries(spark, d)).select("row_id", "dropped", "listened", "dt")
 
 
 def scan_metadata(spark: SparkSession, d: str) -> DataFrame:
@@ -98,7 +98,7 @@ def print_next_random(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_rated(spark: SparkSession, d: str) -> DataFrame:
-    return browse.top_rated(_albums(spark, d))
+    return browse.top_rated(_entries(spark, d))
 
 
 def drop_personal(spark: SparkSession, d: str) -> DataFrame:
@@ -110,7 +110,7 @@ def filter_by_descriptor(spark: SparkSession, d: str) -> DataFrame:
 
 
 def distinct_descriptors(spark: SparkSession, d: str) -> DataFrame:
-    return browse.distinct_descriptors(_albums(spark, d))
+    return browse.distinct_descriptors(_entries(spark, d))
 
 
 def next_up_by_reason(spark: SparkSession, d: str) -> DataFrame:
@@ -122,7 +122,7 @@ def fallback_key_duplicates(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_name_collisions(spark: SparkSession, d: str) -> DataFrame:
-    return browse.extract_name_collisions(_albums(spark, d))
+    return browse.extract_name_collisions(_entries(spark, d))
 
 
 # --- links and lists ------------------------------------------------------
@@ -273,8 +273,16 @@ def unmatched_listens(spark: SparkSession, d: str) -> DataFrame:
     return requests.unmatched_listens(_sheet(spark, d), read_table(spark, d, "listen_requests"))
 
 
-def add_albums(spark: SparkSession, d: str) -> DataFrame:
-    return requests.add_albums(
+def suggest_listen_matches(spark: SparkSession, d: str) -> DataFrame:
+    """The most similar rows for each listen request that matches none."""
+    asked, sheet = read_table(spark, d, "listen_requests"), _sheet(spark, d)
+    lost = requests.unmatched_listens(sheet, asked).filter("problem = 'no_match'")
+    unmatched = requests.one_per_seq(asked).join(lost.select("seq"), "seq", "left_semi")
+    return similar.suggest_listen_matches(parse.valid_annotated(sheet), unmatched)
+
+
+def add_entries(spark: SparkSession, d: str) -> DataFrame:
+    return requests.add_entries(
         read_table(spark, d, "sheet_rows"), read_table(spark, d, "addition_requests"), _store(spark, d)
     )
 
@@ -288,36 +296,36 @@ def duplicate_additions(spark: SparkSession, d: str) -> DataFrame:
 # --- history and statistics -----------------------------------------------
 
 def listen_history(spark: SparkSession, d: str) -> DataFrame:
-    return history.listen_history(_albums(spark, d))
+    return history.listen_history(_entries(spark, d))
 
 
 def monthly_listens(spark: SparkSession, d: str) -> DataFrame:
-    return history.monthly_listens(_albums(spark, d))
+    return history.monthly_listens(_entries(spark, d))
 
 
 def reason_progress(spark: SparkSession, d: str) -> DataFrame:
-    return history.reason_progress(_albums(spark, d))
+    return history.reason_progress(_entries(spark, d))
 
 
 def approx_distinct_artists(spark: SparkSession, d: str) -> DataFrame:
-    return history.approx_distinct_artists(_albums(spark, d))
+    return history.approx_distinct_artists(_entries(spark, d))
 
 
 def approx_score_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    return history.approx_score_quantiles(_albums(spark, d))
+    return history.approx_score_quantiles(_entries(spark, d))
 
 
 def favorites_style_match(spark: SparkSession, d: str) -> DataFrame:
-    return history.favorites_style_match(_albums(spark, d))
+    return history.favorites_style_match(_entries(spark, d))
 
 
 def artist_components(spark: SparkSession, d: str) -> DataFrame:
-    return graph.artist_components(_albums(spark, d))
+    return graph.artist_components(_entries(spark, d))
 
 
 def predict_scores(spark: SparkSession, d: str) -> DataFrame:
     predictions, report = predict.predict_scores(
-        _albums(spark, d), seed=0, model_dir=fresh_output_dir(spark, "score_model")
+        _entries(spark, d), seed=0, model_dir=fresh_output_dir(spark, "score_model")
     )
     log.info("score model: %s", report)
     return predictions
@@ -329,11 +337,11 @@ def export_json(spark: SparkSession, d: str) -> DataFrame:
     """The JSON dump; rows left out for an error are written as issues beside it."""
     sheet = _sheet(spark, d)
     _saved(spark, parse.parse_issues(sheet).filter("severity = 'error'"), "export_errors")
-    return exports.export_json(sheet, fresh_output_dir(spark, "albums_json"))
+    return exports.export_json(sheet, fresh_output_dir(spark, "entries_json"))
 
 
 def read_json_dump(spark: SparkSession, d: str) -> DataFrame:
-    path = fresh_output_dir(spark, "albums_json")
+    path = fresh_output_dir(spark, "entries_json")
     exports.export_json(_sheet(spark, d), path)
     return read_dump(spark, path)
 
@@ -362,6 +370,12 @@ def import_public_csv(spark: SparkSession, d: str) -> DataFrame:
     return exports.import_public_csv(spark, path)
 
 
+def adopt_published(spark: SparkSession, d: str) -> DataFrame:
+    """The earlier sheet, as one's own copy, after taking in what the current one publishes."""
+    published = exports.generate_public_csv(_sheet(spark, d), fresh_output_dir(spark, "public_csv"))
+    return _saved(spark, adopt.adopt_published(read_table(spark, d, "sheet_prior"), published), "sheet")
+
+
 def update_csv_datafiles(spark: SparkSession, d: str) -> DataFrame:
     return exports.update_csv_datafiles(_sheet(spark, d), fresh_output_dir(spark, "datafiles"))
 

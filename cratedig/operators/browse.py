@@ -11,7 +11,7 @@ from cratedig.functions import sqltext as _sql
 from cratedig.operators.parse import (
     _PARSED,
     LIST_SOURCES,
-    VALID_ALBUMS_SQL,
+    VALID_ENTRIES_SQL,
     album_fields,
     valid_annotated,
 )
@@ -69,10 +69,10 @@ def print_next_random(scanned: DataFrame, n: int = 10, seed: int = 0) -> DataFra
     )
 
 
-def top_rated(albums: DataFrame, t: float = 9, n: int = 5) -> DataFrame:
-    """The first ``n`` albums in sheet order scoring at least ``t``."""
+def top_rated(entries: DataFrame, t: float = 9, n: int = 5) -> DataFrame:
+    """The first ``n`` entries in sheet order scoring at least ``t``."""
     return (
-        albums.filter(F.col("score") >= t)
+        entries.filter(F.col("score") >= t)
         .select(
             "row_id",
             F.concat(F.col("album_name"), F.lit(" - "), F.col("cover_artists")).alias("line"),
@@ -106,13 +106,13 @@ def filter_by_descriptor(
     )
 
 
-def distinct_descriptors(albums: DataFrame, column: str = "reasons") -> DataFrame:
-    """Distinct elements of a list column over all valid albums."""
-    return albums.select(F.explode(F.col(column)).alias("value")).distinct()
+def distinct_descriptors(entries: DataFrame, column: str = "reasons") -> DataFrame:
+    """Distinct elements of a list column over all valid entries."""
+    return entries.select(F.explode(F.col(column)).alias("value")).distinct()
 
 
 def next_up_by_reason(scanned: DataFrame, n: int = 10) -> DataFrame:
-    """For every reason, its ``n`` queued albums with the smallest row_id.
+    """For every reason, its ``n`` queued entries with the smallest row_id.
 
     ``row_number() <= n`` lets Spark insert a partial WindowGroupLimit before
     the shuffle, so a reason held by a third of the sheet still moves only
@@ -157,9 +157,9 @@ def fallback_key_duplicates(scanned: DataFrame) -> DataFrame:
     return keyed.join(groups, keys, "inner").select("row_id", "first_row_id", "group_size")
 
 
-def extract_name_collisions(albums: DataFrame) -> DataFrame:
+def extract_name_collisions(entries: DataFrame) -> DataFrame:
     """Extract names reached by two or more distinct reasons."""
-    reasons = distinct_descriptors(albums, "reasons")
+    reasons = distinct_descriptors(entries, "reasons")
     return (
         reasons.select(extract_name(F.col("value")).alias("name"), F.col("value"))
         .groupBy("name")
@@ -175,7 +175,7 @@ PRINT_NEXT_SQL = f"""{_SCANNED}
 SELECT row_id, album, artist, year FROM scanned WHERE {_sql.strip('score')} = ''
 ORDER BY row_id LIMIT 10"""
 
-TOP_RATED_SQL = f"""WITH a AS ({VALID_ALBUMS_SQL})
+TOP_RATED_SQL = f"""WITH a AS ({VALID_ENTRIES_SQL})
 SELECT row_id, album_name || ' - ' || cover_artists AS line, score FROM a
 WHERE score >= 9 ORDER BY row_id LIMIT 5"""
 
@@ -191,7 +191,7 @@ FILTER_BY_DESCRIPTOR_SQL = f"""{_PARSED}
 SELECT row_id, album, artist, year, reason, discogs_url, main_artist_id, genres, styles
 FROM p WHERE error IS NULL AND list_contains(reasons, {_sql.q(DEFAULT_DESCRIPTOR)})"""
 
-DISTINCT_DESCRIPTORS_SQL = f"""WITH a AS ({VALID_ALBUMS_SQL})
+DISTINCT_DESCRIPTORS_SQL = f"""WITH a AS ({VALID_ENTRIES_SQL})
 SELECT DISTINCT unnest(reasons) AS value FROM a"""
 
 NEXT_UP_BY_REASON_SQL = f"""WITH e AS (

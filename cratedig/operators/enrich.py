@@ -103,7 +103,7 @@ def release_dates(scanned: DataFrame, store: DataFrame, base: str = BASE_URL) ->
 
 
 def year_conflicts(scanned: DataFrame, store: DataFrame, base: str = BASE_URL) -> DataFrame:
-    """Valid albums whose sheet year differs from their release date's year."""
+    """Valid entries whose sheet year differs from their release date's year."""
     frame = enrichment_frame(scanned, store, base)
     return frame.filter(
         F.col("valid") & (F.year("release_date") != F.col("year_value"))

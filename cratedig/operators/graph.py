@@ -1,4 +1,4 @@
-"""Connected components, and clusters of artists credited on the same albums."""
+"""Connected components, and clusters of artists credited on the same entries."""
 
 from __future__ import annotations
 
@@ -55,17 +55,17 @@ def connected_components(links: DataFrame, a: str = "src", b: str = "dst") -> Da
     return pairs.unionByName(roots).select("node", F.col("label").alias("component"))
 
 
-def artist_edges(albums: DataFrame) -> DataFrame:
+def artist_edges(entries: DataFrame) -> DataFrame:
     """Links (src, dst) joining every id of an album to the album's smallest
     id: a star per album instead of all pairs, which keeps the same components
     with one link per credit.  An album's only id is linked to itself."""
-    ids = albums.select(F.array_distinct("main_artists").alias("ids")).filter(F.size("ids") > 0)
+    ids = entries.select(F.array_distinct("main_artists").alias("ids")).filter(F.size("ids") > 0)
     return ids.select(F.array_min("ids").alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def artist_components(albums: DataFrame) -> DataFrame:
+def artist_components(entries: DataFrame) -> DataFrame:
     """The cluster of each artist credited on an album, with its size."""
-    credits = artist_edges(albums).checkpoint()
+    credits = artist_edges(entries).checkpoint()
     linked = connected_components(credits)
     labels = (
         credits.select(F.col("dst").alias("node")).distinct().join(linked, "node", "left")

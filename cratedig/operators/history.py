@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratedig.operators.parse import VALID_ALBUMS_SQL, listen_status
+from cratedig.operators.parse import VALID_ENTRIES_SQL, listen_status
 
 # Relative standard deviation of the distinct-artist sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -13,19 +13,19 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def listen_history(albums: DataFrame) -> DataFrame:
+def listen_history(entries: DataFrame) -> DataFrame:
     """Every listened album with its listen time, title, artists and score."""
     return (
-        listen_status(albums)
+        listen_status(entries)
         .filter("listened")
         .select("row_id", "dt", "album_name", "cover_artists", "score", "reasons")
     )
 
 
-def reason_progress(albums: DataFrame) -> DataFrame:
+def reason_progress(entries: DataFrame) -> DataFrame:
     """How far each list or award has been heard: its valid entries, those
     listened to, dropped and still open, and the mean score of the first."""
-    status = listen_status(albums).select("score", "listened", "dropped", F.explode(F.array_distinct("reasons")).alias("reason"))
+    status = listen_status(entries).select("score", "listened", "dropped", F.explode(F.array_distinct("reasons")).alias("reason"))
     counts = {"listened": F.col("listened"), "dropped": F.col("dropped"), "open": ~F.col("listened") & ~F.col("dropped")}
     return status.groupBy("reason").agg(
         F.count(F.lit(1)).alias("total"),
@@ -34,23 +34,23 @@ def reason_progress(albums: DataFrame) -> DataFrame:
     )
 
 
-def monthly_listens(albums: DataFrame) -> DataFrame:
-    """Albums listened and their mean score per calendar month."""
+def monthly_listens(entries: DataFrame) -> DataFrame:
+    """Entries listened and their mean score per calendar month."""
     return (
-        listen_status(albums)
+        listen_status(entries)
         .filter("listened")
         .groupBy(F.trunc("listened_on", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("listens"), F.avg("score").alias("mean_score"))
     )
 
 
-def approx_distinct_artists(albums: DataFrame) -> DataFrame:
+def approx_distinct_artists(entries: DataFrame) -> DataFrame:
     """Distinct credited artist ids per reason, estimated with HyperLogLog++.
 
     Sketches merge map-side, so a reason on a third of the catalogue costs
     one small sketch per task instead of a set of all its artists.
     """
-    per_reason = albums.select(
+    per_reason = entries.select(
         F.explode(F.array_distinct("reasons")).alias("reason"), "main_artists"
     ).select("reason", F.explode_outer("main_artists").alias("artist_id"))
     return per_reason.groupBy("reason").agg(
@@ -58,9 +58,9 @@ def approx_distinct_artists(albums: DataFrame) -> DataFrame:
     )
 
 
-def approx_score_quantiles(albums: DataFrame) -> DataFrame:
-    """Median and 90th-percentile score per genre over listened albums."""
-    listened = listen_status(albums).filter("listened")
+def approx_score_quantiles(entries: DataFrame) -> DataFrame:
+    """Median and 90th-percentile score per genre over listened entries."""
+    listened = listen_status(entries).filter("listened")
     per_genre = listened.select(F.explode(F.array_distinct("genres")).alias("genre"), "score")
     q = F.percentile_approx("score", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
@@ -70,15 +70,15 @@ def approx_score_quantiles(albums: DataFrame) -> DataFrame:
     )
 
 
-def favorites_style_match(albums: DataFrame, t: float = 9, n: int = 20) -> DataFrame:
-    """Queued albums ranked by how strongly their styles match the styles of
-    the albums scored at least ``t``.
+def favorites_style_match(entries: DataFrame, t: float = 9, n: int = 20) -> DataFrame:
+    """Queued entries ranked by how strongly their styles match the styles of
+    the entries scored at least ``t``.
 
     Style weights are one row per style; the per-album sums are a
     partially aggregated ``groupBy`` and the final top ``n`` a
     TakeOrderedAndProject, so only ``n`` rows are ever ranked together.
     """
-    status = listen_status(albums).select(
+    status = listen_status(entries).select(
         "row_id", "score", "dropped", "listened", F.array_distinct("styles").alias("styles")
     )
     weights = (
@@ -103,7 +103,7 @@ def favorites_style_match(albums: DataFrame, t: float = 9, n: int = 20) -> DataF
 
 
 # Reference SQL (DuckDB, tables as views under their names).
-_LISTENED = f"""WITH a AS ({VALID_ALBUMS_SQL}),
+_LISTENED = f"""WITH a AS ({VALID_ENTRIES_SQL}),
 l AS (SELECT * FROM a WHERE coalesce(note NOT IN ('nope', 'cant find'), true)
       AND score IS NOT NULL AND listened_on IS NOT NULL)"""
 

@@ -1,4 +1,4 @@
-"""Typed albums and row validation.
+"""Typed entries and row validation.
 
 A sheet row becomes an album when its cells parse.  The rules run in a fixed
 order; the first error ends a row's checks, warnings do not.  Everything is a
@@ -146,8 +146,8 @@ def valid_annotated(scanned: DataFrame, unwrap: bool = False) -> DataFrame:
     return annotate(scanned, unwrap).filter(F.col("error").isNull())
 
 
-def parse_albums(scanned: DataFrame) -> DataFrame:
-    """Valid rows as typed albums keyed by ``row_id``."""
+def parse_entries(scanned: DataFrame) -> DataFrame:
+    """Valid rows as typed entries keyed by ``row_id``."""
     return valid_annotated(scanned).select(*album_fields(scanned))
 
 
@@ -171,12 +171,12 @@ def fail_on_errors(scanned: DataFrame) -> None:
         raise ValueError(f"sheet row {bad[0]['row_id']} has error {bad[0]['error']}")
 
 
-def listen_status(albums: DataFrame) -> DataFrame:
+def listen_status(entries: DataFrame) -> DataFrame:
     """``dropped`` (note is a drop marker), ``listened`` (not dropped, with
     score and date) and ``dt`` (midnight of the listen date)."""
     dropped = F.coalesce(F.col("note").isin(*DROP_MARKERS), F.lit(False))
     listened = ~dropped & F.col("score").isNotNull() & F.col("listened_on").isNotNull()
-    return albums.select(
+    return entries.select(
         "*",
         dropped.alias("dropped"),
         listened.alias("listened"),
@@ -218,7 +218,7 @@ GROUP BY severity, code
 UNION ALL
 SELECT 'ok', 'valid', count(*) FROM ({_PARSED} SELECT row_id FROM p WHERE error IS NULL) v"""
 
-VALID_ALBUMS_SQL = f"""{_PARSED}
+VALID_ENTRIES_SQL = f"""{_PARSED}
 SELECT row_id, score_value AS score, note, listened_date AS listened_on, s_album AS album_name,
   CASE WHEN starts_with(s_album_artwork, '=IMAGE(')
        THEN trim(trim(s_album_artwork[8:length(s_album_artwork) - 1], '"'), '''')
@@ -227,7 +227,7 @@ SELECT row_id, score_value AS score, note, listened_date AS listened_on, s_album
   reasons, genre_list AS genres, style_list AS styles, main_artists
 FROM p WHERE error IS NULL"""
 
-LISTEN_STATUS_SQL = f"""WITH a AS ({VALID_ALBUMS_SQL})
+LISTEN_STATUS_SQL = f"""WITH a AS ({VALID_ENTRIES_SQL})
 SELECT row_id, coalesce(note IN ('nope', 'cant find'), false) AS dropped,
   (NOT coalesce(note IN ('nope', 'cant find'), false)) AND score IS NOT NULL
     AND listened_on IS NOT NULL AS listened,

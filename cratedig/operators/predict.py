@@ -1,9 +1,9 @@
-"""Learning scores from listened albums to rank the queue.
+"""Learning scores from listened entries to rank the queue.
 
 The model is additive: the mean training score plus shrunken effects of the
 album's decade, year, credited artists, genres and styles, each fitted on
 the residual of the ones before (one backfitting pass).  Every effect table
-is a ``groupBy`` over the training albums, one row per decade, year, artist
+is a ``groupBy`` over the training entries, one row per decade, year, artist
 or tag, so training is a handful of partially aggregated shuffles and the
 model is a set of small tables that can be stored and joined back.
 """
@@ -48,7 +48,7 @@ class ScoreModel:
                 f"{path}/{name}"
             )
 
-    def predict(self, albums: DataFrame) -> DataFrame:
+    def predict(self, entries: DataFrame) -> DataFrame:
         """Adds ``predicted``: the model's score clamped to [0, 10].
 
         All effects are looked up in one pass: the row's keys of every
@@ -61,16 +61,21 @@ class ScoreModel:
             t = table.select(F.lit(name).alias("_effect"), "_key", "effect")
             stacked = t if stacked is None else stacked.unionByName(t)
         per_row = (
-            albums.select("row_id", F.inline(keys))
+            entries.select("row_id", F.inline(keys))
             .join(stacked, ["_effect", "_key"])
             .groupBy("row_id", "_effect")
-            .agg(F.avg("effect").alias("e"))
+            .agg(F.avg(_exact(F.col("effect"))).alias("e"))
             .groupBy("row_id")
-            .agg(F.sum("e").alias("_total"))
+            .agg(F.sum("e").cast("double").alias("_total"))
         )
         raw = F.lit(self.mean) + F.coalesce(F.col("_total"), F.lit(0.0))
         clamp = F.least(F.greatest(raw, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
-        return albums.join(per_row, "row_id", "left").withColumn("predicted", clamp).drop("_total")
+        return entries.join(per_row, "row_id", "left").withColumn("predicted", clamp).drop("_total")
+
+
+def _exact(value: Column) -> Column:
+    """A decimal, whose sums and means are the same in any order of the rows."""
+    return value.try_cast("decimal(30,15)")
 
 
 def _tagged_keys(name: str, keys: Column) -> Column:
@@ -83,7 +88,7 @@ def _add_effect(df: DataFrame, keys: Column, table: DataFrame, name: str) -> Dat
     per_row = (
         exploded.join(table, "_key")
         .groupBy("row_id")
-        .agg(F.avg("effect").alias(f"_{name}"))
+        .agg(F.avg(_exact(F.col("effect"))).cast("double").alias(f"_{name}"))
     )
     return (
         df.join(per_row, "row_id", "left")
@@ -93,8 +98,8 @@ def _add_effect(df: DataFrame, keys: Column, table: DataFrame, name: str) -> Dat
 
 
 def fit_score_model(train: DataFrame) -> ScoreModel:
-    """Fit the additive model on albums with a ``score`` label."""
-    mean = train.select(F.avg("score")).first()[0] or 0.0
+    """Fit the additive model on entries with a ``score`` label."""
+    mean = float(train.select(F.avg(_exact(F.col("score")))).first()[0] or 0.0)
     current = (
         train.select("row_id", "year", "main_artists", "genres", "styles", "score")
         .withColumn("_pred", F.lit(mean))
@@ -107,7 +112,7 @@ def fit_score_model(train: DataFrame) -> ScoreModel:
         )
         table = (
             residual.groupBy("_key")
-            .agg((F.sum("r") / (F.count(F.lit(1)) + F.lit(shrink))).alias("effect"))
+            .agg((F.sum(_exact(F.col("r"))).cast("double") / (F.count(F.lit(1)) + F.lit(shrink))).alias("effect"))
             .checkpoint()
         )
         effects[name] = table
@@ -115,13 +120,13 @@ def fit_score_model(train: DataFrame) -> ScoreModel:
     return ScoreModel(mean=mean, effects=effects)
 
 
-def train_score_model(albums: DataFrame):
-    """Fit on listened albums except the hold-out (``row_id % 5 == 0``) and
+def train_score_model(entries: DataFrame):
+    """Fit on listened entries except the hold-out (``row_id % 5 == 0``) and
     report hold-out MAE against always predicting the mean training score."""
     from cratedig.config import checkpoint_root
 
-    checkpoint_root(albums.sparkSession)
-    listened = listen_status(albums).filter("listened")
+    checkpoint_root(entries.sparkSession)
+    listened = listen_status(entries).filter("listened")
     holdout_flag = F.pmod(F.col("row_id"), F.lit(HOLDOUT_MODULUS)) == 0
     train = listened.filter(~holdout_flag)
     model = fit_score_model(train)
@@ -140,15 +145,15 @@ def train_score_model(albums: DataFrame):
     return model, report
 
 
-def predict_scores(albums: DataFrame, seed: int = 0, model_dir: str | None = None):
+def predict_scores(entries: DataFrame, seed: int = 0, model_dir: str | None = None):
     """Predicted score in [0, 10] of every album that is not dropped.
 
     The fit is deterministic, so ``seed`` changes nothing; it is accepted so
     callers can pin runs.  Returns (predictions, report) and saves the model
     to ``model_dir`` when one is given.
     """
-    model, report = train_score_model(albums)
+    model, report = train_score_model(entries)
     if model_dir:
         model.save(model_dir)
-    candidates = listen_status(albums).filter(~F.col("dropped"))
+    candidates = listen_status(entries).filter(~F.col("dropped"))
     return model.predict(candidates).select("row_id", "predicted"), report

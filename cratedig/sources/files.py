@@ -116,10 +116,10 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: str, line_col: str
     )
 
 
-def write_json_dump(albums: DataFrame, path: str) -> None:
+def write_json_dump(entries: DataFrame, path: str) -> None:
     """JSON Lines: one object per album, keys sorted, nulls written, dates ISO."""
     (
-        albums.select(*DUMP_FIELDS)
+        entries.select(*DUMP_FIELDS)
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("dateFormat", "yyyy-MM-dd")

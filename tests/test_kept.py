@@ -101,7 +101,7 @@ def test_read_written_reports_other_errors(spark, scratch):
         ("stream_metadata_upsert", "upsert_metadata", None),
         ("stream_listen_requests", "mark_listened", None),
         ("stream_listen_rejects", "unmatched_listens", None),
-        ("stream_additions", "add_albums", ["seq", "discogs_url", "reason"]),
+        ("stream_additions", "add_entries", ["seq", "discogs_url", "reason"]),
         ("stream_upload_index", "upsert_image_index", None),
     ],
 )

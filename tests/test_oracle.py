@@ -22,7 +22,7 @@ CASES = [
     ("scan_sheet", parse.SCAN_SHEET_SQL),
     ("parse_issues", parse.PARSE_ISSUES_SQL),
     ("issue_counts", parse.ISSUE_COUNTS_SQL),
-    ("parse_albums", parse.VALID_ALBUMS_SQL),
+    ("parse_entries", parse.VALID_ENTRIES_SQL),
     ("listen_status", parse.LISTEN_STATUS_SQL),
     ("print_next", browse.PRINT_NEXT_SQL),
     ("top_rated", browse.TOP_RATED_SQL),

@@ -8,7 +8,7 @@ import pytest
 from cratedig import jobs
 
 JOBS = [
-    "scan_sheet", "parse_albums", "parse_issues", "issue_counts", "listen_status", "scan_metadata",
+    "scan_sheet", "parse_entries", "parse_issues", "issue_counts", "listen_status", "scan_metadata",
     "metadata_rejects", "print_next", "print_next_random", "top_rated", "drop_personal",
     "filter_by_descriptor", "distinct_descriptors", "next_up_by_reason", "fallback_key_duplicates",
     "extract_name_collisions", "canonicalize_links", "normalize_lists", "resolve_to_master",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import sheet_df
 from cratedig.operators import exports
-from cratedig.operators.parse import parse_albums
+from cratedig.operators.parse import parse_entries
 from cratedig.sources.files import DUMP_FIELDS, read_json_dump
 from cratedig.sources.sheet import scan_sheet
 
@@ -29,7 +29,7 @@ ODD_ROWS = [
 def test_json_dump_round_trip(spark, scratch):
     sheet = scan_sheet(sheet_df(spark, ODD_ROWS))
     back = exports.export_json(sheet, f"{scratch}/dump")
-    expected = parse_albums(sheet).select(*DUMP_FIELDS)
+    expected = parse_entries(sheet).select(*DUMP_FIELDS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     # Every line holds every key, sorted, with nulls written out.
     lines = [
@@ -90,8 +90,8 @@ def test_update_csv_datafiles_counts(spark, sf001, scratch):
     from cratedig.jobs import _sheet
 
     counts = {(r.kind, r.name): r.rows for r in exports.update_csv_datafiles(_sheet(spark, sf001), scratch).collect()}
-    albums = parse_albums(_sheet(spark, sf001))
-    assert counts[("all", "all")] == albums.count()
+    entries = parse_entries(_sheet(spark, sf001))
+    assert counts[("all", "all")] == entries.count()
     per_reason = exports.descriptor_rows(_sheet(spark, sf001)).groupBy("name").count().collect()
     assert {("reason", r["name"]): r["count"] for r in per_reason} == {
         k: v for k, v in counts.items() if k[0] == "reason"

@@ -12,7 +12,7 @@ from cratedig.functions.numbers import partial_date
 from cratedig.operators.browse import drop_personal
 from cratedig.operators.enrich import release_date_column
 from cratedig.operators.metadata import artist_credits
-from cratedig.operators.parse import annotate, listen_status, parse_albums, parse_issues
+from cratedig.operators.parse import annotate, listen_status, parse_entries, parse_issues
 from cratedig.sources.sheet import scan_sheet
 
 
@@ -133,12 +133,12 @@ def test_validation_rules(spark):
         (12, "unexpected_score"),
         (12, "no_artwork"),
     }
-    albums = {r.row_id: r for r in parse_albums(sheet).collect()}
-    assert sorted(albums) == [2, 3, 4, 5, 6, 12]
-    assert albums[2].listened_on == dt.date(2019, 2, 19) and albums[2].score == 7.5
-    assert albums[3].score == 0.0
-    assert albums[4].year == 1 and albums[12].year == 2001
-    status = {r.row_id: r for r in listen_status(parse_albums(sheet)).collect()}
+    entries = {r.row_id: r for r in parse_entries(sheet).collect()}
+    assert sorted(entries) == [2, 3, 4, 5, 6, 12]
+    assert entries[2].listened_on == dt.date(2019, 2, 19) and entries[2].score == 7.5
+    assert entries[3].score == 0.0
+    assert entries[4].year == 1 and entries[12].year == 2001
+    status = {r.row_id: r for r in listen_status(parse_entries(sheet)).collect()}
     assert status[5].dropped and not status[5].listened
     assert not status[6].dropped and not status[6].listened
     assert status[2].listened and status[2].dt == dt.datetime(2019, 2, 19)

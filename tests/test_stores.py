@@ -11,7 +11,7 @@ from cratedig import jobs
 from cratedig.operators import images, requests
 from cratedig.operators.graph import artist_components
 from cratedig.operators.history import approx_score_quantiles
-from cratedig.operators.parse import listen_status, parse_albums
+from cratedig.operators.parse import listen_status, parse_entries
 from cratedig.sources.tables import SCHEMAS, read_table
 from cratedig.streaming import stores
 
@@ -55,7 +55,7 @@ def test_upsert_image_index_order_cases(spark):
     assert refused == ["b"]
 
 
-def _union_find(albums):
+def _union_find(entries):
     parent = {}
 
     def find(x):
@@ -64,7 +64,7 @@ def _union_find(albums):
             x = parent[x]
         return x
 
-    for ids in albums:
+    for ids in entries:
         for i in ids:
             parent.setdefault(i, i)
         for i in ids[1:]:
@@ -77,16 +77,16 @@ def _union_find(albums):
 
 
 def test_artist_components_match_union_find(spark, sf001):
-    albums = parse_albums(jobs._sheet(spark, sf001))
-    got = {tuple(r) for r in artist_components(albums).collect()}
-    lists = [r.main_artists for r in albums.select("main_artists").collect() if r.main_artists]
+    entries = parse_entries(jobs._sheet(spark, sf001))
+    got = {tuple(r) for r in artist_components(entries).collect()}
+    lists = [r.main_artists for r in entries.select("main_artists").collect() if r.main_artists]
     assert got == _union_find(lists)
 
 
 def test_quantiles_within_rank_tolerance(spark, sf001):
-    albums = parse_albums(jobs._sheet(spark, sf001))
-    got = {r.genre: r for r in approx_score_quantiles(albums).collect()}
-    listened = listen_status(albums).filter("listened").select("genres", "score").toPandas()
+    entries = parse_entries(jobs._sheet(spark, sf001))
+    got = {r.genre: r for r in approx_score_quantiles(entries).collect()}
+    listened = listen_status(entries).filter("listened").select("genres", "score").toPandas()
     per_genre = {}
     for genres, score in zip(listened.genres, listened.score):
         for g in set(genres):
@@ -196,7 +196,7 @@ def test_streams_equal_batch(spark, odd, scratch):
         jobs._store(spark, odd),
         f"{scratch}/adds",
     )
-    batch = jobs.add_albums(spark, odd)
+    batch = jobs.add_entries(spark, odd)
     assert {(r.seq, r.discogs_url, r.reason) for r in added.collect()} == {
         (r.seq, r.discogs_url, r.reason) for r in batch.collect()
     }
@@ -213,9 +213,9 @@ def test_streams_equal_batch(spark, odd, scratch):
 def test_predicted_scores_beat_the_mean(spark, sf001):
     from cratedig.operators.predict import predict_scores
 
-    albums = parse_albums(jobs._sheet(spark, sf001))
-    predictions, report = predict_scores(albums)
+    entries = parse_entries(jobs._sheet(spark, sf001))
+    predictions, report = predict_scores(entries)
     assert report.holdout_mae <= 0.9 * report.baseline_mae
     values = predictions.agg(F.min("predicted"), F.max("predicted"), F.count("*")).first()
     assert 0 <= values[0] and values[1] <= 10
-    assert values[2] == listen_status(albums).filter(~F.col("dropped")).count()
+    assert values[2] == listen_status(entries).filter(~F.col("dropped")).count()

@@ -12,7 +12,7 @@ from cratedig.operators.enrich import pick_artwork
 from cratedig.operators.history import reason_progress
 from cratedig.operators.metadata import store_records, upsert_metadata
 from cratedig.operators.ordering import dense_positions
-from cratedig.operators.parse import parse_albums
+from cratedig.operators.parse import parse_entries
 from cratedig.operators.requests import listen_matches, score_text, sheet_after_listens
 from cratedig.operators.suggest import suggest_links
 from cratedig.plans import daily
@@ -122,14 +122,14 @@ def test_suggested_links(spark):
 
 
 def test_reason_progress_counts_each_entry_once_per_reason(spark, odd):
-    albums = parse_albums(scan_sheet(read_table(spark, odd, "sheet_rows")))
+    entries = parse_entries(scan_sheet(read_table(spark, odd, "sheet_rows")))
     expected = {}
-    for r in albums.collect():
+    for r in entries.collect():
         dropped = r.note in ("nope", "cant find")
         heard = not dropped and r.score is not None and r.listened_on is not None
         for reason in set(r.reasons):
             expected.setdefault(reason, []).append(("dropped" if dropped else "listened" if heard else "open", r.score))
-    found = {r.reason: r for r in reason_progress(albums).collect()}
+    found = {r.reason: r for r in reason_progress(entries).collect()}
     assert set(found) == set(expected)
     for reason, entries in expected.items():
         states = [state for state, _ in entries]
