@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cratedig import jobs
 from cratedig.operators.metadata import metadata_store, upsert_metadata
-from cratedig.sources.kept import follow_files, read_written
+from cratedig.sources.kept import KeptTable, follow_files, read_written
 from cratedig.sources.metadata import classify_metadata
 from cratedig.sources.tables import read_table
+from cratedig.streaming.stores import run_until_caught_up
 
 PAYLOAD = '{"id": %d, "title": "%s", "uri": "u", "year": 1999, "main_release": 5}'
 
@@ -115,3 +116,12 @@ def test_streams_end_equal_to_batch_jobs(spark, odd, scratch, stream, batch, key
     found, expected = (getattr(jobs, job)(spark, scratch) for job in (stream, batch))
     columns = key or expected.columns
     assert rows_of(found.select([F.col(c).cast("string") for c in columns])) == rows_of(expected.select([F.col(c).cast("string") for c in columns]))
+
+
+@pytest.mark.parametrize("name", ["listen_requests"])
+def test_a_stream_takes_all_arrived_files_in_one_batch(spark, odd, scratch, name):
+    rows = read_table(spark, odd, name)
+    rows.repartition(5).write.parquet(f"{scratch}/{name}.parquet")
+    batches = []
+    run_until_caught_up(jobs._stream(spark, scratch, name), lambda batch, _: batches.append(batch.count()), f"{scratch}/progress")
+    assert batches == [rows.count()]
