@@ -94,7 +94,7 @@ _LISTEN_REJECT = "seq bigint, problem string, album_name string, discogs_url str
 
 def listen_batch(scanned: DataFrame, state_dir: str, base: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        m = listen_matches(scanned, batch, base)
+        m = listen_matches(scanned, batch, base).checkpoint()
         ok = m.filter(~F.col("bad_score") & F.col("row_id").isNotNull())
         partial = ok.groupBy("row_id").agg(
             F.max(F.struct("seq", "score")).alias("s"),
@@ -134,6 +134,7 @@ def stream_listen_requests(
     spark: SparkSession, scanned: DataFrame, requests: DataFrame, state_dir: str, base: str = BASE_URL
 ) -> DataFrame:
     """Apply a stream of listen requests against a sheet snapshot."""
+    checkpoint_root(spark)
     run_until_caught_up(requests, listen_batch(scanned, state_dir, base), f"{state_dir}/_checkpoint")
     return read_listen_marks(spark, scanned, state_dir)
 
