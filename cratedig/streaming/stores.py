@@ -147,7 +147,7 @@ _ADD_REJECT = "seq bigint"
 
 def additions_batch(first_free_row: int, store: DataFrame, state_dir: str, base: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = resolved_additions(batch, store, base)
+        resolved = resolved_additions(batch, store, base).checkpoint()
         appended = resolved.filter("accepted").select(
             "seq", (F.lit(first_free_row) + F.col("seq")).alias("row_id"), "discogs_url", "reason"
         )
@@ -170,6 +170,7 @@ def stream_additions(
     A request's row_id is the sheet's largest row_id plus its seq: unique,
     above every existing row, and the same whichever batch carries it.
     """
+    checkpoint_root(spark)
     top = sheet.agg(F.max("row_id")).first()[0] or 0
     run_until_caught_up(additions, additions_batch(int(top), store, state_dir, base), f"{state_dir}/_checkpoint")
     return (
