@@ -51,28 +51,43 @@ class KeptTable:
         """What the table has taken in: one name per batch or file."""
         return self.log().filter("source is not null").select("source")
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The table, or some buckets of it."""
+    def _folders(self) -> dict[int, str]:
+        """The folder that holds the current version of each bucket."""
         current = self.log().filter("bucket is not null").groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
-        folders = [f"{r.folder}/bucket={r.bucket}" for r in current.collect() if buckets is None or r.bucket in buckets]
+        return {r.bucket: f"{r.folder}/bucket={r.bucket}" for r in current.collect()}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
-    def take_in(self, rows: DataFrame, sources: DataFrame, restart: bool = False) -> list[int]:
-        """Merge ``rows`` into the table and note their ``sources``; returns
-        the rewritten buckets.  With ``restart`` the rows replace the table."""
+    def read(self) -> DataFrame:
+        """The table."""
+        return self._rows(list(self._folders().values()))
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows to a new folder by bucket; returns the folder for each of their buckets."""
+        folder = f"{self.path}/rows/{uuid.uuid4().hex}"
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         names = self.spark.createDataFrame([], self.schema).columns
-        fresh = self.merge(rows).select(*names, bucket.alias("bucket")).checkpoint()
-        touched = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
+        rows.select(*names, bucket.alias("bucket")).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(folder).select("bucket").distinct()
+        return {r.bucket: folder for r in written.collect()}
+
+    def take_in(self, rows: DataFrame, sources: DataFrame, restart: bool = False) -> list[int]:
+        """Merge ``rows`` into the table and note their ``sources``; returns
+        the rewritten buckets.  With ``restart`` the rows replace the table.
+
+        The new rows are written once.  Where the table has no rows yet they
+        stay as written; only buckets with earlier rows are merged and written again."""
+        folders = self._write(self.merge(rows))
+        kept = {} if restart else {b: path for b, path in self._folders().items() if b in folders}
+        if kept:
+            fresh = self._rows([f"{folders[b]}/bucket={b}" for b in kept])
+            folders |= self._write(self.merge(self._rows(list(kept.values())).unionByName(fresh)))
+        touched = sorted(folders)
         state = self.log().agg(F.max("epoch").alias("epoch"), F.max("version").alias("version")).first()
         epoch, version = state.epoch or 0, (state.version or 0) + 1
-        folder = f"{self.path}/rows/{uuid.uuid4().hex}"
-        if touched:
-            kept = None if restart else self.read(touched)
-            merged = fresh if kept is None else self.merge(kept.unionByName(fresh.drop("bucket"))).select(*names, bucket.alias("bucket"))
-            merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
         entry = [F.lit(epoch + restart).cast("int").alias("epoch"), F.lit(version).cast("long").alias("version")]
-        written = self.spark.createDataFrame([(b, folder, None) for b in touched], "bucket int, folder string, source string")
+        written = self.spark.createDataFrame([(b, folders[b], None) for b in touched], "bucket int, folder string, source string")
         noted = sources.select(F.lit(None).cast("int").alias("bucket"), F.lit(None).cast("string").alias("folder"), "source")
         written.unionByName(noted).select(*entry, "bucket", "folder", "source").coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return touched

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratedig import jobs
-from cratedig.operators.metadata import metadata_store, upsert_metadata
+from cratedig.operators.metadata import STORE_SCHEMA, metadata_store, newest_fetches, upsert_metadata
 from cratedig.sources.kept import KeptTable, follow_files, read_written
 from cratedig.sources.metadata import classify_metadata
 from cratedig.sources.tables import read_table
@@ -83,6 +83,20 @@ def test_only_new_files_are_read_and_a_rewritten_table_starts_afresh(spark, scra
     assert seen == [2, 1, 1]
 
 
+def test_a_first_intake_merges_and_writes_its_rows_once(spark, scratch):
+    merges = []
+
+    def merge(rows):
+        merges.append(1)
+        return newest_fetches(rows)
+
+    raw = fetches(spark, [(1, "a", 1), (1, "b", 2), (2, "c", 1)])
+    store = KeptTable(spark, scratch, STORE_SCHEMA, ["kind", "id"], merge)
+    store.take_in(valid(raw), named(spark, "a"))
+    assert len(merges) == 1 and len(os.listdir(f"{scratch}/rows")) == 1
+    assert rows_of(store.read()) == rows_of(upsert_metadata(raw))
+
+
 def test_jobs_share_one_store(spark, odd):
     jobs.upsert_metadata(spark, odd)
     plan = jobs.artist_credits(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
