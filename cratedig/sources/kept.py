@@ -111,7 +111,7 @@ def follow_files(kept: KeptTable, table: DataFrame, prepare: Callable[[DataFrame
     new = new.checkpoint()
     if not new.isEmpty():
         rows = table.select("*", _file_name())
-        kept.take_in(prepare(rows.join(new, "source", "left_semi").drop("source")), new, restart=changed)
+        kept.take_in(prepare(rows.join(F.broadcast(new), "source", "left_semi").drop("source")), new, restart=changed)
     return kept.read()
 
 

@@ -97,6 +97,21 @@ def test_a_first_intake_merges_and_writes_its_rows_once(spark, scratch):
     assert rows_of(store.read()) == rows_of(upsert_metadata(raw))
 
 
+def test_rows_of_new_files_are_picked_without_a_shuffle(spark, scratch):
+    fetches(spark, [(1, "a", 1), (2, "b", 1)]).write.parquet(f"{scratch}/raw")
+    raw = spark.read.schema("url string, payload string, fetched_at timestamp_ntz").parquet(f"{scratch}/raw")
+    plans = []
+
+    def prepare(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return valid(rows)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    follow_files(metadata_store(spark, f"{scratch}/store"), raw, prepare)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_jobs_share_one_store(spark, odd):
     jobs.upsert_metadata(spark, odd)
     plan = jobs.artist_credits(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
