@@ -147,7 +147,7 @@ def test_streams_end_equal_to_batch_jobs(spark, odd, scratch, stream, batch, key
     assert rows_of(found.select([F.col(c).cast("string") for c in columns])) == rows_of(expected.select([F.col(c).cast("string") for c in columns]))
 
 
-@pytest.mark.parametrize("name", ["listen_requests"])
+@pytest.mark.parametrize("name", ["listen_requests", "upload_results"])
 def test_a_stream_takes_all_arrived_files_in_one_batch(spark, odd, scratch, name):
     rows = read_table(spark, odd, name)
     rows.repartition(5).write.parquet(f"{scratch}/{name}.parquet")
