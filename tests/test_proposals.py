@@ -12,7 +12,7 @@ from cratedig.operators.exports import generate_public_csv
 from cratedig.operators.parse import parse_entries, valid_annotated
 from cratedig.operators.predict import predict_scores
 from cratedig.operators.requests import one_per_seq
-from cratedig.operators.similar import suggest_listen_matches
+from cratedig.operators.similar import similar_pairs, suggest_listen_matches
 from cratedig.plans.adopt import adopt_published
 from cratedig.sources.sheet import scan_sheet
 from cratedig.sources.tables import LISTEN_REQUESTS_SCHEMA, read_table
@@ -100,3 +100,13 @@ def test_predictions_do_not_depend_on_partitions(spark, odd):
     one, other = ({r.row_id: r.predicted for r in predict_scores(entries.repartition(n, F.rand(n)))[0].collect()} for n in (1, 7))
     entries.unpersist()
     assert one and one == other
+
+
+def test_similar_pairs_broadcast_no_pieces(spark):
+    texts = spark.createDataFrame([(i, f"some album {i}|an artist|19{i}") for i in range(10, 60)], "id long, text string")
+    pairs = similar_pairs(texts.filter("id < 20"), texts)
+    assert pairs.filter("asked_id = known_id").count() == 10
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Only the frequency of each piece, joined from the left, may be sent to all tasks.
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
