@@ -173,14 +173,14 @@ def refresh_until_stable(
     """Repeat the refresh (duplicates reported, not stopping) on its own
     output until a round changes no cell, at most five rounds.
 
-    Returns (rows, rounds).  Each round's rows are checkpointed, so the
+    Returns (rows, rounds).  Each refresh checkpoints its rows, so the
     lineage stays one round long.
     """
     previous = scan_sheet(sheet, unwrap=False)
     rounds = 0
     for _ in range(MAX_STABLE_ROUNDS):
         rounds += 1
-        current = refresh(previous, store, index, on_duplicate="report", prefix=prefix, base=base).rows.checkpoint()
+        current = refresh(previous, store, index, on_duplicate="report", prefix=prefix, base=base).rows
         unchanged = _changed_cells(previous, current).limit(1).count() == 0
         previous = current
         if unchanged:
