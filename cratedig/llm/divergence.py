@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from zlib import crc32
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratedig.config import checkpoint_root, fresh_output_dir
-from cratedig.llm.arrays import bound_batches, mix64, ranges, row_slices, span_hashes, utf8_view, whole_groups
+from cratedig.llm.arrays import bound_batches, ranges, row_slices, span_hashes, utf8_view, whole_groups
 
 # Bytes of a term in UTF-8: ASCII letters, and all bytes of characters beyond ASCII.
 _IN_TERM = np.arange(256) >= 128
@@ -24,14 +23,18 @@ _SMALL[ord("A") : ord("Z") + 1] += 32
 ALL_TERMS = 2**31 - 1
 # Distinct terms that one vectorizer holds, about; more are spread over several.
 MODEL_TERMS = 4_000_000
-# One in so many terms is counted to estimate the number of all.
-SHARES = np.uint64(64)
+# Shares that the terms are dealt into by their hash.
+SHARES = 16
 # Rates are counted in billionths.
 UNIT = 1_000_000_000
 # Rates (terms times sources) that one task compares at once.
 BLOCK_RATES = 1_000_000
 # Entries of sparse vectors that one task adds up at once.
 BLOCK_ENTRIES = 3_000_000
+# Terms of groups in slices of text that one task puts together at once.
+HELD_TERMS = 500_000
+# Terms in one row for a vectorizer.
+BAG_TERMS = 1000
 # Terms listed for each source.
 TOP_TERMS = 200
 _BETWEEN = "\u0000"
@@ -49,32 +52,98 @@ def _term_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return data, starts, ends, np.searchsorted(starts, offsets)
 
 
-def _some_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the terms whose hash falls into one of ``SHARES`` equal shares."""
-    for batch in row_slices(batches, "text"):
-        data, starts, ends, limits = _term_spans(batch)
-        lang = np.array([crc32((lang or "").encode()) for lang in batch.column("lang").to_pylist()], np.uint64)
-        hashes = mix64(span_hashes(data, starts, ends) ^ np.repeat(lang, np.diff(limits)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes[hashes % SHARES == 0]).astype(np.int64))], ["hash"])
+def _slice_terms(batch: pa.RecordBatch, groups: dict[tuple[str, str], int]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of each language and source in a slice: term, group, occurrences and documents.
+
+    ``groups`` numbers the pairs of language and source and takes in new ones."""
+    data, starts, ends, limits = _term_spans(batch)
+    lengths = ends - starts
+    places = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data[ranges(starts, lengths)])).dictionary_encode()
+    different = max(len(terms.dictionary), 1)
+    in_doc = np.repeat(np.arange(batch.num_rows), np.diff(limits)) * different + terms.indices.to_numpy()
+    in_doc, times = np.unique(in_doc, return_counts=True)
+    doc, term = np.divmod(in_doc, different)
+    names = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+    group = np.array([groups.setdefault(name, len(groups)) for name in names], np.int64)
+    keys, (times, docs) = _summed(group[doc] * different + term, times, np.ones(len(doc), np.int64))
+    group, term = np.divmod(keys, different)
+    return pa.DictionaryArray.from_arrays(pa.array(term.astype(np.int32)), terms.dictionary), group, times, docs
+
+
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The different keys in ascending order, with the sums of their values."""
+    if not len(keys):
+        return keys, list(values)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], [np.add.reduceat(v[order], first) for v in values]
+
+
+def _bags(owner: np.ndarray, langs: pa.Array, sources: pa.Array, terms: pa.Array, weight: int) -> pa.RecordBatch:
+    """Rows of up to ``BAG_TERMS`` terms, separated by spaces, each after the code of
+    its language: one vocabulary then holds that of every language.  ``owner`` ascends: group times ``SHARES`` plus share."""
+    changes = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    place = np.arange(len(owner)) - np.repeat(changes, np.diff(np.append(changes, len(owner))))
+    first = np.flatnonzero(place % BAG_TERMS == 0)
+    codes = pa.array([lang.encode().hex() for lang in langs.to_pylist()], pa.string())
+    named = pc.binary_join_element_wise(codes.take(pa.array(owner // SHARES)), terms, _BETWEEN)
+    group, share = np.divmod(owner[first], SHARES)
+    columns = [
+        pa.array(share.astype(np.int32)), pa.array(np.full(len(first), weight)), langs.take(pa.array(group)), sources.take(pa.array(group)),
+        pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)).astype(np.int32)), named), " "),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["share", "weight", "lang", "source", "terms"])
 
 
-def distinct_terms(docs: DataFrame) -> int:
-    """Number of different terms, each language's counted apart; estimated from one share of them."""
-    found = docs.select("lang", "text").mapInArrow(_some_hashes, "hash long").agg(F.count_distinct("hash")).first()[0]
-    return found * int(SHARES)
+def _term_bags(min_docs: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Terms of many documents at once, in place of every single occurrence.
 
+    Rows of weight 0 tell in how many documents a term is: of the documents put
+    together, row k of ``min_docs`` has the terms that at least k of them hold.
+    A term is in ``min_docs`` documents or more exactly if it is in as many of
+    these rows.  The other rows tell how often a term occurs in a language and
+    source: its weights, powers of two, add up to the count.
+    """
 
-def _split_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of each text, A-Z in lower case, each after its language: one
-    vocabulary then holds that of every language."""
-    for batch in row_slices(batches, "text"):
-        data, starts, ends, limits = _term_spans(batch)
-        lengths = ends - starts
-        places = np.append(0, np.cumsum(lengths)).astype(np.int32)
-        terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data[ranges(starts, lengths)]))
-        langs = batch.column("lang").take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(limits))))
-        terms = pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pc.binary_join_element_wise(langs, terms, _BETWEEN))
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), terms], ["lang", "source", "terms"])
+    def bags(held: list, groups: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
+        terms = pa.chunked_array([h[0] for h in held]).unify_dictionaries().combine_chunks()
+        terms = terms.combine_chunks() if isinstance(terms, pa.ChunkedArray) else terms
+        names, index = terms.dictionary, terms.indices.to_numpy().astype(np.int64)
+        if not len(index):
+            return
+        data, offsets = utf8_view(names)
+        share = (span_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(SHARES)).astype(np.int64)
+        langs, sources = (pa.array([g[k] for g in groups], pa.string()) for k in (0, 1))
+        group, times, docs = (np.concatenate([h[k] for h in held]) for k in (1, 2, 3))
+        keys, (times, docs) = _summed((group * SHARES + share[index]) * len(names) + index, times, docs)
+        owner, index = np.divmod(keys, len(names))
+        for bit in range(int(times.max()).bit_length()):
+            some = times >> bit & 1 == 1
+            if some.any():
+                yield _bags(owner[some], langs, sources, names.take(pa.array(index[some])), 1 << bit)
+        # The first group of a language stands for all of them.
+        lang = langs.dictionary_encode().indices.to_numpy()
+        first = np.unique(lang, return_index=True)[1][lang]
+        keys, (docs,) = _summed((first[owner // SHARES] * SHARES + owner % SHARES) * len(names) + index, docs)
+        owner, index = np.divmod(keys, len(names))
+        for least in range(1, min(min_docs, int(docs.max())) + 1):
+            some = docs >= least
+            yield _bags(owner[some], langs, sources, names.take(pa.array(index[some])), 0)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, groups, entries = [], {}, 0
+        for batch in row_slices(batches, "text"):
+            held.append(_slice_terms(batch, groups))
+            entries += len(held[-1][1])
+            if entries >= HELD_TERMS:
+                yield from bags(held, groups)
+                held, groups, entries = [], {}, 0
+        if held:
+            yield from bags(held, groups)
+
+    return run
 
 
 def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,24 +165,18 @@ def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
         group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
         places, times = batch.column("places"), batch.column("times")
-        keys = np.repeat(group, pc.list_value_length(places).to_numpy()) << 31 | places.flatten().to_numpy()
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-        sums = np.add.reduceat(times.flatten().to_numpy()[order], first) if len(keys) else np.zeros(0)
-        at_lang, at_source = np.divmod(keys[first] >> 31, max(len(source.dictionary), 1))
+        lengths = pc.list_value_length(places).to_numpy()
+        weights = np.repeat(batch.column("weight").to_numpy(), lengths)
+        keys, (sums,) = _summed(np.repeat(group, lengths) << 31 | places.flatten().to_numpy(), times.flatten().to_numpy().astype(np.int64) * weights)
+        at_lang, at_source = np.divmod(keys >> 31, max(len(source.dictionary), 1))
         yield pa.RecordBatch.from_arrays(
-            [lang.dictionary.take(pa.array(at_lang)), source.dictionary.take(pa.array(at_source)), pa.array((keys[first] & (2**31 - 1)).astype(np.int32)), pa.array(sums.astype(np.int64))],
+            [lang.dictionary.take(pa.array(at_lang)), source.dictionary.take(pa.array(at_source)), pa.array((keys & (2**31 - 1)).astype(np.int32)), pa.array(sums)],
             ["lang", "source", "place", "count"],
         )
 
 
-def _part(terms: Column, part: int, parts: int) -> Column:
-    return terms if parts == 1 else F.filter(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(parts)) == part)
-
-
 def _fit(words: DataFrame, min_docs: int) -> CountVectorizerModel:
-    """Fit on all documents.  An empty word in ``min_docs`` rows of its own
+    """Fit on the rows that tell in how many documents a term is.  An empty word in ``min_docs`` rows of its own
     keeps the vocabulary from being empty, which a vectorizer refuses."""
     spark = words.sparkSession
     own = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
@@ -124,26 +187,33 @@ def term_counts(docs: DataFrame, min_docs: int = 3, model_terms: int = MODEL_TER
     """(lang, source, term, count) of the terms in at least ``min_docs``
     documents of their language.
 
-    Each document becomes a sparse vector of exact counts; vectors are added up
-    by language and source.  The vocabulary is spread over as many vectorizers
-    as keep each near ``model_terms`` terms.
+    The texts are read once into rows of terms (see :func:`_term_bags`), kept by
+    shares of the terms.  The rows become sparse vectors of exact counts, added up
+    by language and source.  The vocabulary is spread over as many vectorizers as
+    keep each near ``model_terms`` terms; each reads only the shares of its terms.
     """
-    words = docs.select("lang", "source", "text").mapInArrow(_split_terms, "lang string, source string, terms array<string>")
-    parts = -(-distinct_terms(docs) // model_terms) or 1
+    spark = docs.sparkSession
+    folder = fresh_output_dir(spark, "terms")
+    columns = "share int, weight long, lang string, source string, terms {}"
+    dealt = docs.select("lang", "source", "text").mapInArrow(_term_bags(min_docs), columns.format("string")).hint("rebalance", F.col("share"))
+    dealt.withColumn("terms", F.split("terms", " ")).write.partitionBy("share").parquet(folder)
+    bags = spark.read.schema(columns.format("array<string>")).parquet(folder)
+    in_share = bags.filter("share = 0 and weight = 0").select(F.explode("terms").alias("term")).distinct().count()
+    parts = min(max(-(-in_share * SHARES // model_terms), 1), SHARES)
     counted = None
     for part in range(parts):
-        some = words.withColumn("terms", _part(F.col("terms"), part, parts))
-        model = _fit(some, min_docs)
+        some = bags.filter(F.col("share") % parts == part)
+        model = _fit(some.filter("weight = 0"), min_docs)
         vector = F.unwrap_udt(F.col("vector"))
         sums = (
-            model.transform(some).select("lang", "source", vector["indices"].alias("places"), vector["values"].alias("times"))
+            model.transform(some.filter("weight > 0")).select("lang", "source", "weight", vector["indices"].alias("places"), vector["values"].alias("times"))
             .mapInArrow(_add_vectors, "lang string, source string, place int, count long")
             .groupBy("lang", "source", "place").agg(F.sum("count").alias("count"))
         )
         # The vocabulary goes from the saved model to the join, not through Python on the driver.
-        saved = f"{fresh_output_dir(docs.sparkSession, 'vocabulary')}/{part}"
+        saved = f"{fresh_output_dir(spark, 'vocabulary')}/{part}"
         model.save(saved)
-        named = docs.sparkSession.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("place", "term"))
+        named = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("place", "term"))
         named = named.filter("term != ''").select("place", F.substring_index("term", _BETWEEN, -1).alias("term"))
         found = sums.join(named, "place").select("lang", "source", "term", "count")
         counted = found if counted is None else counted.unionByName(found)

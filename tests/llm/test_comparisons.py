@@ -138,6 +138,24 @@ def test_source_divergence_matches_plain_counts(docs, model_terms):
     assert {tuple(r) for r in found.collect()} == compared(rows, 7)
 
 
+def test_source_divergence_reads_texts_once_for_all_vocabularies(spark):
+    """Made-up texts of 400 words, spread over several vocabularies."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            if "text" in batch.schema.names:
+                read.add(batch.num_rows)
+            yield batch
+
+    words = ["".join(chr(97 + k // 26**p % 26) for p in range(3)) for k in range(400)]
+    docs = spark.createDataFrame([(" ".join(words), "en", "xy"[i % 2]) for i in range(8)], "text string, lang string, source string")
+    docs = docs.mapInArrow(counted, docs.schema)
+    assert source_divergence(docs, model_terms=100).filter("part = 'pair'").count() == 2
+    # Once for the terms, once for the groups of language and source.
+    assert read.value == 2 * 8
+
+
 def test_source_divergence_without_kept_terms(spark):
     docs = spark.createDataFrame([("a b", None, "x"), (None, None, None)], "text string, lang string, source string")
     assert {tuple(r) for r in source_divergence(docs).collect()} == {("", "", "pair", "x", 0, 1), ("", "x", "pair", "", 0, 1)}
