@@ -12,7 +12,7 @@ from cratedig.functions import sqltext as _sql
 from cratedig.functions.links import record_url, spread_null
 from cratedig.functions.text import strip
 from cratedig.operators.links import LINK_KINDS
-from cratedig.sources.kept import KeptTable
+from cratedig.sources.kept import KeptTable, table_keys
 from cratedig.sources.metadata import classify_metadata, parse_payload
 
 STORE_SCHEMA = "kind string, id bigint, url string, payload string, fetched_at timestamp_ntz"
@@ -33,10 +33,9 @@ def upsert_metadata(raw: DataFrame) -> DataFrame:
 
 def newest_fetches(valid: DataFrame) -> DataFrame:
     """One row per (kind, id) of valid fetches or stored records: the newest."""
-    newest = valid.groupBy("kind", "id").agg(
-        F.max(F.struct("fetched_at", "payload", "url")).alias("w")
-    )
-    return newest.select("kind", "id", "w.url", "w.payload", "w.fetched_at")
+    keys = table_keys(valid, "kind", "id")
+    newest = valid.groupBy(*keys).agg(F.max(F.struct("fetched_at", "payload", "url")).alias("w"))
+    return newest.select(*keys, "w.url", "w.payload", "w.fetched_at")
 
 
 def metadata_store(spark: SparkSession, path: str) -> KeptTable:

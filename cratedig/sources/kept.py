@@ -27,11 +27,18 @@ def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def table_keys(rows: DataFrame, *keys: str) -> list[str]:
+    """What to group rows of a kept table by: its keys, behind the bucket where the rows have one."""
+    return [*(["bucket"] if "bucket" in rows.columns else []), *keys]
+
+
 class KeptTable:
     """One row per key, in a folder of its own.
 
     ``merge`` reduces rows of equal keys to one; it must give the same result
-    whatever the order and grouping of the rows, and for repeated ones.
+    whatever the order and grouping of the rows, and for repeated ones.  Its rows
+    lie together by ``bucket``, which it groups by as well (see :func:`table_keys`)
+    and keeps, so that they are dealt out once for merging and writing.
 
     An intake writes new versions of the touched buckets, then appends one
     small file to the log, which names them and the sources taken in.  Before
@@ -64,11 +71,12 @@ class KeptTable:
         return self._rows(list(self._folders().values()))
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
-        """Write rows to a new folder by bucket; returns the folder for each of their buckets."""
+        """Merge rows and write them to a new folder by bucket; returns the folder for each of their buckets."""
         folder = f"{self.path}/rows/{uuid.uuid4().hex}"
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         names = self.spark.createDataFrame([], self.schema).columns
-        rows.select(*names, bucket.alias("bucket")).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
+        dealt = rows.select(*names, bucket.alias("bucket")).repartitionById(self.buckets, F.col("bucket"))
+        self.merge(dealt).select(*names, "bucket").write.partitionBy("bucket").parquet(folder)
         written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(folder).select("bucket").distinct()
         return {r.bucket: folder for r in written.collect()}
 
@@ -78,11 +86,11 @@ class KeptTable:
 
         The new rows are written once.  Where the table has no rows yet they
         stay as written; only buckets with earlier rows are merged and written again."""
-        folders = self._write(self.merge(rows))
+        folders = self._write(rows)
         kept = {} if restart else {b: path for b, path in self._folders().items() if b in folders}
         if kept:
             fresh = self._rows([f"{folders[b]}/bucket={b}" for b in kept])
-            folders |= self._write(self.merge(self._rows(list(kept.values())).unionByName(fresh)))
+            folders |= self._write(self._rows(list(kept.values())).unionByName(fresh))
         touched = sorted(folders)
         state = self.log().agg(F.max("epoch").alias("epoch"), F.max("version").alias("version")).first()
         epoch, version = state.epoch or 0, (state.version or 0) + 1

@@ -13,7 +13,7 @@ from cratedig.operators.metadata import metadata_store
 from cratedig.operators.requests import listen_matches, refused_listens, resolved_additions
 from cratedig.functions.numbers import serial_to_date
 from cratedig.functions.text import strip
-from cratedig.sources.kept import KeptTable, read_written
+from cratedig.sources.kept import KeptTable, read_written, table_keys
 from cratedig.sources.metadata import classify_metadata
 
 
@@ -193,7 +193,7 @@ _UPLOAD_PARTIAL = (
 
 
 def _merged_events(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("album_id").agg(
+    return summaries.groupBy(*table_keys(summaries, "album_id")).agg(
         F.min("first_upload_at").alias("first_upload_at"),
         F.max("last_upload").alias("last_upload"),
         F.max("last_override_at").alias("last_override_at"),

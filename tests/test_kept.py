@@ -97,6 +97,21 @@ def test_a_first_intake_merges_and_writes_its_rows_once(spark, scratch):
     assert rows_of(store.read()) == rows_of(upsert_metadata(raw))
 
 
+def test_an_intake_deals_its_rows_out_before_it_sorts_them(spark, scratch):
+    """Sorting whole payloads before the shuffle as well would spill on large files."""
+    plans = []
+
+    def merge(rows):
+        merged = newest_fetches(rows)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    store = KeptTable(spark, scratch, STORE_SCHEMA, ["kind", "id"], merge)
+    store.take_in(valid(fetches(spark, [(1, "a", 1), (1, "b", 2), (2, "c", 1)])), named(spark, "a"))
+    above, below = plans[0].split("Exchange ")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_rows_of_new_files_are_picked_without_a_shuffle(spark, scratch):
     fetches(spark, [(1, "a", 1), (2, "b", 1)]).write.parquet(f"{scratch}/raw")
     raw = spark.read.schema("url string, payload string, fetched_at timestamp_ntz").parquet(f"{scratch}/raw")
