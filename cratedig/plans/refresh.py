@@ -22,7 +22,6 @@ from cratedig.config import (
     checkpoint_root,
 )
 from cratedig.functions.text import normalize_list
-from cratedig.operators.diff import diff_rows
 from cratedig.operators.enrich import enriched_cells, enrichment_frame, usable_record
 from cratedig.operators.exports import (
     export_by_descriptor,
@@ -53,12 +52,13 @@ ENRICHED_NAMES = (
 
 @dataclass
 class RefreshResult:
-    """Refreshed data rows, the first row that repeats an earlier link, and all
-    such rows that the refresh reached."""
+    """Refreshed data rows, the first row that repeats an earlier link, all
+    such rows that the refresh reached, and the changed cells where asked for."""
 
     rows: DataFrame
     first_duplicate: DataFrame
     duplicates: DataFrame
+    changes: DataFrame | None = None
 
 
 def _resolved_cells(scanned: DataFrame, store: DataFrame, base: str) -> DataFrame:
@@ -70,7 +70,7 @@ def _resolved_cells(scanned: DataFrame, store: DataFrame, base: str) -> DataFram
             F.col("row_id") == F.col("_rid"),
             "left",
         )
-        .withColumn("discogs_url", F.coalesce(F.col("_res"), F.col("discogs_url")))
+        .withColumns({"discogs_url": F.coalesce(F.col("_res"), F.col("discogs_url")), "stored_link": F.col("discogs_url")})
         .drop("_rid", "_res")
     )
 
@@ -83,6 +83,7 @@ def refresh(
     on_duplicate: str = "stop",
     prefix: str = MIRROR_PREFIX,
     base: str = BASE_URL,
+    changes: bool = False,
 ) -> RefreshResult:
     """Refresh every data row of ``sheet`` (stored cells, wrappers kept).
 
@@ -90,7 +91,9 @@ def refresh(
     with a usable record are enriched; unlinked rows get genres and styles
     re-joined; every reason is re-joined; artwork then points at the mirror.
     With ``on_duplicate='stop'`` the rows after the first row whose refreshed
-    link repeats an earlier one keep their original cells.
+    link repeats an earlier one keep their original cells.  With ``changes`` the
+    old text of each changed cell stays beside the new one, so that listing the
+    changes (artwork, score and listen date apart) takes no join with ``sheet``.
     """
     if on_duplicate not in ("stop", "report"):
         raise ValueError("on_duplicate must be 'stop' or 'report'")
@@ -117,19 +120,30 @@ def refresh(
         "listened_on",
         F.col("link_kind").isin(*LINK_KINDS).alias("_has_link"),
         *cells.values(),
+        *([F.col("stored_link" if resolve and c == "discogs_url" else c).alias(f"old_{c}") for c in REPORTED_FIELDS] if changes else []),
     )
+    if changes:  # stored cells are never null here, so null stands for an unchanged one
+        refreshed = refreshed.withColumns({f"old_{c}": F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.col(f"old_{c}")) for c in REPORTED_FIELDS})
     mirrored = mirrored_artwork(refreshed, index, prefix).drop("album_id", "rewritten")
     done = mirrored.checkpoint()
 
     dups = duplicate_links(done.filter("_has_link").select("row_id", "discogs_url"))
     first_duplicate = dups.orderBy("row_id").limit(1)
     rows = done.select(*OUTPUT_COLUMNS)
+    changed = _changes(done) if changes else None
     if on_duplicate == "stop":
         cutoff = dups.select(F.min("row_id")).scalar()
         after = F.coalesce(F.col("row_id") > cutoff, F.lit(False))
         rows = rows.filter(~after).unionByName(original.filter(after).select(*OUTPUT_COLUMNS))
         dups = first_duplicate
-    return RefreshResult(rows=rows, first_duplicate=first_duplicate, duplicates=dups)
+        changed = changed.filter(~after) if changes else None
+    return RefreshResult(rows=rows, first_duplicate=first_duplicate, duplicates=dups, changes=changed)
+
+
+def _changes(done: DataFrame) -> DataFrame:
+    """(row_id, field, old, new) from refreshed rows with the old text of their changed cells."""
+    cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old_{c}").alias("old"), F.col(c).alias("new")) for c in REPORTED_FIELDS])
+    return done.select("row_id", F.inline(F.filter(cells, lambda cell: cell["old"].isNotNull())))
 
 
 def refresh_sheet(sheet, store, index, resolve=False, on_duplicate="stop", prefix=MIRROR_PREFIX, base=BASE_URL):
@@ -144,18 +158,13 @@ def refresh_report(
     score and listen date apart; and field ``duplicate`` with the repeated link
     for each row whose refreshed link an earlier row has."""
     index = sheet.sparkSession.createDataFrame([], IMAGE_INDEX_SCHEMA)
-    result = refresh(sheet, store, index, resolve, on_duplicate, base=base)
-    return report_changes(scan_sheet(sheet, unwrap=False), result)
+    return report_changes(refresh(sheet, store, index, resolve, on_duplicate, base=base, changes=True))
 
 
-def report_changes(original: DataFrame, result: RefreshResult) -> DataFrame:
-    """The report of :func:`refresh_report` for a refresh of ``original``."""
-    old = original.select("row_id", *[F.col(c).alias(f"old_{c}") for c in REPORTED_FIELDS])
-    cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old_{c}").alias("old"), F.col(c).alias("new")) for c in REPORTED_FIELDS])
-    changed = F.filter(cells, lambda cell: ~cell["old"].eqNullSafe(cell["new"]))
-    changes = result.rows.join(old, "row_id").select("row_id", F.inline(changed))
+def report_changes(result: RefreshResult) -> DataFrame:
+    """The report of :func:`refresh_report` for a refresh that kept its changes."""
     repeats = result.duplicates.select("row_id", F.lit("duplicate").alias("field"), F.lit(None).cast("string").alias("old"), F.col("discogs_url").alias("new"))
-    return changes.unionByName(repeats)
+    return result.changes.unionByName(repeats)
 
 
 def _changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -212,15 +221,14 @@ def metadata_update(
     fetch work list to ``out_dir/fetches``.  ``out_dir`` must not be the
     folder ``sheet`` was read from."""
     spark = sheet.sparkSession
-    result = refresh(sheet, store, index, resolve, on_duplicate, prefix, base)
+    result = refresh(sheet, store, index, resolve, on_duplicate, prefix, base, changes=True)
     header = header_row(sheet).select(
         "row_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in SHEET_COLUMNS]
     )
     header.unionByName(result.rows).write.mode("overwrite").parquet(f"{out_dir}/sheet")
     snapshot = spark.read.parquet(f"{out_dir}/sheet")
     data_rows = snapshot.filter(F.col("row_id") != HEADER_ROW_ID)
-    changes = diff_rows(scan_sheet(sheet, unwrap=False), data_rows)
-    changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
+    result.changes.write.mode("overwrite").parquet(f"{out_dir}/changes")
     fetches = plan_fetches(canonicalize_links(data_rows, base), store, base=base).filter(
         F.col("status") == "missing"
     )

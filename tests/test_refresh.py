@@ -1,12 +1,15 @@
 """Refresh, write-back and publish laws on the odd-data tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cratedig import jobs
+from cratedig.operators.diff import diff_rows
 from cratedig.operators.parse import annotate
 from cratedig.plans import refresh as plans
 from cratedig.sources.sheet import scan_sheet
 from cratedig.sources.tables import read_table
+from conftest import sheet_df
 
 
 def _inputs(spark, folder):
@@ -37,6 +40,23 @@ def test_refresh_keeps_scores_and_converges(spark, odd):
     assert changed == []
 
 
+@pytest.mark.parametrize("resolve", [False, True])
+def test_changes_are_listed_without_joining_the_sheet_again(spark, resolve):
+    """Made-up rows: a spelt-out release link of a known master, and an untidy list."""
+    link = "https://www.recordbase.example/release/5-Songs"
+    sheet = sheet_df(spark, [{"row_id": 2, "album": "Old", "artist": "A", "discogs_url": link}, {"row_id": 3, "album": "B", "reason": "x;;y"}, {"row_id": 4, "album": "C"}])
+    payload = '{"id": 5, "title": "Songs", "artists": [{"id": 1, "name": "A"}], "master_id": 7, "uri": "u"}'
+    raw = spark.createDataFrame([(link, payload, "2024-01-01")], "url string, payload string, day string")
+    store = raw.select(F.lit("release").alias("kind"), F.lit(5).cast("long").alias("id"), "url", "payload", F.col("day").cast("timestamp_ntz").alias("fetched_at"))
+    index = spark.createDataFrame([], "album_id string, object_key string, not_found boolean")
+    result = plans.refresh(sheet, store, index, resolve, on_duplicate="report", changes=True)
+    assert "Join" not in result.changes._jdf.queryExecution().executedPlan().toString()
+    expected = diff_rows(scan_sheet(sheet, unwrap=False), result.rows).collect()
+    found = result.changes.collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert (2, "discogs_url", link) in [tuple(r)[:3] for r in found] and (3, "reason", "x;;y", "x; y") in [tuple(r) for r in found]
+
+
 def test_stop_leaves_rows_after_first_duplicate(spark, odd):
     sheet, store, index = _inputs(spark, odd)
     result = plans.refresh(sheet, store, index, on_duplicate="stop")
