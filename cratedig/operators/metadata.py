@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratedig.config import BASE_URL, METADATA_MAX_AGE_DAYS
@@ -38,6 +38,17 @@ def newest_fetches(valid: DataFrame) -> DataFrame:
     return newest.select(*keys, "w.url", "w.payload", "w.fetched_at")
 
 
+def replaced_fetches(raw: DataFrame, newer: DataFrame, since: Column) -> DataFrame:
+    """What the store held before ``since`` of the records ``newer``, the (kind, id)
+    of those that it fetched from then on.
+
+    All other records are as they were, so only the earlier fetches of these few
+    are compared, and the payloads of the others stay where they are.
+    """
+    earlier = classify_metadata(raw.filter(F.col("fetched_at") < since)).filter(F.col("problem").isNull())
+    return newest_fetches(earlier.join(newer, ["kind", "id"], "left_semi"))
+
+
 def metadata_store(spark: SparkSession, path: str) -> KeptTable:
     """The metadata store as a table that is kept at ``path``."""
     return KeptTable(spark, path, STORE_SCHEMA, ["kind", "id"], newest_fetches)

@@ -56,8 +56,11 @@ def refresh_affected(
     by_image = with_slug(refreshed).join(entries, "album_id", "left_semi").select("row_id")
     reached = _rows_of_records(links, records, changed).unionByName(by_image).distinct().checkpoint()
 
-    needed = wanted_keys(links.join(reached, "row_id", "left_semi"), records).select("kind", "id")
+    # Counted before use, so that Spark knows how few they are and leaves the store's payloads in place.
+    needed = wanted_keys(links.join(reached, "row_id", "left_semi"), records).select("kind", "id").persist()
+    needed.count()
     again = refresh(sheet.join(reached, "row_id", "left_semi"), store.join(needed, ["kind", "id"], "left_semi"), index, on_duplicate="report", prefix=prefix, base=base).rows
-    before = refreshed.select("row_id", F.struct(*SHEET_COLUMNS).alias("before"))
+    needed.unpersist()
+    before = refreshed.join(reached, "row_id", "left_semi").select("row_id", F.struct(*SHEET_COLUMNS).alias("before"))
     differing = again.join(before, "row_id").filter(F.struct(*SHEET_COLUMNS) != F.col("before")).drop("before")
     return Affected(rows=differing, snapshot=refreshed.join(reached, "row_id", "left_anti").unionByName(again))

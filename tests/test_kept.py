@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cratedig import jobs
-from cratedig.operators.metadata import STORE_SCHEMA, metadata_store, newest_fetches, upsert_metadata
+from cratedig.operators.metadata import STORE_SCHEMA, metadata_store, newest_fetches, replaced_fetches, upsert_metadata
 from cratedig.sources.kept import KeptTable, follow_files, read_written
 from cratedig.sources.metadata import classify_metadata
 from cratedig.sources.tables import read_table
@@ -49,6 +49,17 @@ def test_an_intake_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert rows_of(store.read()) == rows_of(upsert_metadata(first.unionByName(later)))
 
 
+def test_the_earlier_store_compares_only_the_records_fetched_since(spark):
+    raw = fetches(spark, [(1, "old", 1), (1, "older", 2), (1, "new", 9), (2, "same", 2), (2, "late", 1), (3, "first", 9), (4, "both", 3), (4, "two", 3), (4, "new", 8)])
+    since = F.lit("2024-01-05").cast("timestamp_ntz")
+    store = upsert_metadata(raw)
+    newer = store.filter(F.col("fetched_at") >= since).select("kind", "id")
+    replaced = replaced_fetches(raw, newer, since)
+    assert sorted(r.id for r in replaced.collect()) == [1, 4]
+    earlier = store.filter(F.col("fetched_at") < since).unionByName(replaced)
+    assert rows_of(earlier) == rows_of(upsert_metadata(raw.filter(F.col("fetched_at") < since)))
+
+
 def test_a_stopped_intake_leaves_the_store_as_it_was(spark, scratch, monkeypatch):
     store = metadata_store(spark, scratch)
     store.take_in(valid(fetches(spark, [(1, "old", 2), (2, "old", 2)])), named(spark, "a"))
