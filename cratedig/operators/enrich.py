@@ -76,9 +76,6 @@ def enrichment_frame(
         .otherwise(partial_date(release["year"]))
         .alias("_r_only"),
     )
-    linked = F.when(F.col("link_kind") == "master", master).when(
-        F.col("link_kind") == "release", release
-    )
     m_image, r_image = master["image_uri"], release["image_uri"]
     picked = (
         F.when(m_image.isNotNull(), wrap_image(m_image))
@@ -91,7 +88,6 @@ def enrichment_frame(
         ).alias("release_date"),
         F.coalesce(picked, F.col("album_artwork")).alias("picked_artwork"),
         picked.isNotNull().alias("from_metadata"),
-        linked.alias("linked"),
     )
     return frame.drop("_m_date", "_r_date", "_r_only")
 

@@ -141,45 +141,37 @@ def artist_credits(records: DataFrame) -> DataFrame:
     )
 
 
-RECORD_FIELDS = (
-    "title",
-    "artists",
-    "genres",
-    "styles",
-    "image_uri",
-    "main_release",
-    "year",
-    "released",
-    "release",
-    "has_release_key",
-)
+# What dates and pictures an entry, of its master and its release alike.
+DATED_FIELDS = ("image_uri", "year", "released", "release", "has_release_key")
+RECORD_FIELDS = ("title", "artists", "genres", "styles", "main_release", *DATED_FIELDS)
 
 
 def attach_records(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Rows with ``master`` and ``release`` record structs (null when absent).
+    """Rows with ``linked``, the record that their link names, and with the
+    ``DATED_FIELDS`` of their ``master`` and ``release`` (null when absent).
 
     ``rows`` carries row_id, link_kind and link_id.  A master link gets its
     master and that master's main release; a release link gets its release;
-    other rows get neither.  Two left equi-joins against the store, which is
-    unique on (kind, id), so no row is added or lost.
+    other rows get neither.  Masters meet their main releases first, with few
+    fields, and by the one key that the rows are then joined by, so that rows and
+    records move only once.  The store is unique on (kind, id), so no row is added
+    or lost.
     """
-    rec = F.struct(*RECORD_FIELDS)
-    masters = records.filter(F.col("kind") == "master").select(
-        F.col("id").alias("_mid"), rec.alias("master")
-    )
-    releases = records.filter(F.col("kind") == "release").select(
-        F.col("id").alias("_rid"), rec.alias("release")
-    )
-    master_key = F.when(F.col("link_kind") == "master", F.col("link_id"))
-    with_master = rows.join(
-        masters, spread_null(master_key, F.col("row_id")) == F.col("_mid"), "left"
-    )
-    release_key = F.when(F.col("link_kind") == "master", F.col("master.main_release")).when(
-        F.col("link_kind") == "release", F.col("link_id")
+    dated = F.struct(*DATED_FIELDS)
+    releases = records.filter("kind = 'release'").select(F.col("id").alias("main_release"), dated.alias("_main"))
+    main_releases = (
+        records.filter("kind = 'master' AND main_release IS NOT NULL").select(F.col("id").alias("_id"), "main_release")
+        .join(releases, "main_release")
+        .select(F.concat(F.lit("master "), "_id").alias("_link"), "_main")
     )
-    return with_master.join(
-        releases, spread_null(release_key, F.col("row_id")) == F.col("_rid"), "left"
-    ).drop("_mid", "_rid")
+    own = records.select(F.concat_ws(" ", "kind", "id").alias("_link"), F.struct(*RECORD_FIELDS).alias("linked"))
+    by_link = own.join(main_releases, "_link", "left")
+    link = F.concat_ws(" ", "link_kind", spread_null(F.col("link_id"), F.col("row_id")))
+    own_dated = F.when(F.col("linked").isNotNull(), F.struct(*[F.col("linked")[c].alias(c) for c in DATED_FIELDS]))
+    return rows.join(by_link, link == F.col("_link"), "left").withColumns({
+        "master": F.when(F.col("link_kind") == "master", own_dated),
+        "release": F.when(F.col("link_kind") == "release", own_dated).otherwise(F.col("_main")),
+    }).drop("_link", "_main")
 
 
 def attach_metadata(links: DataFrame, store: DataFrame) -> DataFrame:
@@ -189,7 +181,7 @@ def attach_metadata(links: DataFrame, store: DataFrame) -> DataFrame:
     master_id = F.when(F.col("master").isNotNull(), F.col("link_id"))
     release_id = F.when(
         F.col("release").isNotNull(),
-        F.when(F.col("link_kind") == "master", F.col("master.main_release")).otherwise(
+        F.when(F.col("link_kind") == "master", F.col("linked.main_release")).otherwise(
             F.col("link_id")
         ),
     )

@@ -76,7 +76,7 @@ class KeptTable:
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         names = self.spark.createDataFrame([], self.schema).columns
         dealt = rows.select(*names, bucket.alias("bucket")).repartitionById(self.buckets, F.col("bucket"))
-        self.merge(dealt).select(*names, "bucket").write.partitionBy("bucket").parquet(folder)
+        self.merge(dealt).select(*names, "bucket").write.partitionBy("bucket").parquet(folder, compression="zstd")
         written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(folder).select("bucket").distinct()
         return {r.bucket: folder for r in written.collect()}
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cratedig import jobs
 from cratedig.operators.diff import diff_rows
+from cratedig.operators.metadata import attach_records, store_records
 from cratedig.operators.parse import annotate
 from cratedig.plans import refresh as plans
 from cratedig.sources.sheet import scan_sheet
@@ -57,6 +58,32 @@ def test_changes_are_listed_without_joining_the_sheet_again(spark, resolve):
     assert (2, "discogs_url", link) in [tuple(r)[:3] for r in found] and (3, "reason", "x;;y", "x; y") in [tuple(r) for r in found]
 
 
+def test_rows_move_once_to_the_records_of_their_links(spark):
+    """Made-up rows and records; joins must not be broadcast, as those of large stores are not."""
+    payload = '{"id": %d, "title": "%s", "artists": [{"id": 1, "name": "A"}], "year": 1990, "released": "1990-02-03", "uri": "u"%s}'
+    stored = [("master", 1, payload % (1, "M", ', "main_release": 5')), ("master", 2, payload % (2, "N", ', "main_release": 6')), ("release", 5, payload % (5, "R", "")), ("release", 1, payload % (1, "S", ""))]
+    store = spark.createDataFrame(stored, "kind string, id bigint, payload string")
+    links = [(1, "master", 1), (2, "master", 2), (3, "release", 1), (4, "release", 9), (5, "none", None), (6, "master", 1), (7, "unknown", None)]
+    rows = spark.createDataFrame(links, "row_id bigint, link_kind string, link_id bigint")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        attached = attach_records(rows, store_records(store))
+        found = attached.select("row_id", "linked.title", F.col("master").isNotNull(), "release.released").orderBy("row_id").collect()
+        todo, moves = [attached._jdf.queryExecution().executedPlan()], 0
+        while todo:
+            node = todo.pop()
+            moves += node.nodeName() == "Exchange" and "row_id" in node.output().mkString(" ")
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+    day = "1990-02-03"
+    assert [tuple(r) for r in found] == [(1, "M", True, day), (2, "N", True, None), (3, "S", False, day), (4, None, False, None), (5, None, False, None), (6, "M", True, day), (7, None, False, None)]
+    assert moves == 1
+
+
 def test_stop_leaves_rows_after_first_duplicate(spark, odd):
     sheet, store, index = _inputs(spark, odd)
     result = plans.refresh(sheet, store, index, on_duplicate="stop")
